@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from paysight.config import DEFAULT_RULES
 from paysight.functions import render
 from paysight.functions import timecols as tc
-from paysight.plans import counts, reports, routing
-from paysight.session import run_dir
+from paysight.plans import counts, history, reports, routing
+from paysight.session import materialize, run_dir
 from paysight.sources import cdc
 from paysight.sources.tables import read_table, spread
 
@@ -258,3 +258,66 @@ def interval_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dealer_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dealer_daily_visitors(_decoded(spark, tables_dir), read_table(spark, tables_dir, "dealers"))
+
+
+# --- arrival-order histories, snapshots and sessions --------------------------------
+
+
+def _valid_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid payments written once to the checkpoint folder, for plans that read them twice."""
+    return materialize(_valid(spark, tables_dir))
+
+
+def running_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each segment payment with its day's segment distinct-account count so far."""
+    return history.running_distinct(_valid_once(spark, tables_dir)).drop("__t")
+
+
+def board_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dated board after each counted payment, in arrival order."""
+    return history.board_history(_valid_once(spark, tables_dir))
+
+
+def board_with_last_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dated board after each counted payment, with the latest arrived canteen payment's time."""
+    return history.board_history(_valid_once(spark, tables_dir), with_last_canteen_time=True)
+
+
+def board_history_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The undated live board sequence with the first-breakfast reset."""
+    return history.board_history_reset(_valid_once(spark, tables_dir))
+
+
+def write_feed(feed: DataFrame, path: str) -> None:
+    """Write the board feed as JSON lines, ordered by arrival."""
+    feed.orderBy("arrival_ts", "partition", "offset").write.mode("overwrite").json(path)
+
+
+def board_feed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published dashboard feed: one compact JSON board per counted payment."""
+    boards = history.board_history_reset(_valid_once(spark, tables_dir))
+    feed = boards.select("partition", "offset", "arrival_ts", render.board_json().alias("board"))
+    path = run_dir(spark, "board_feed_json")
+    write_feed(feed, path)
+    return spark.read.schema(feed.schema).json(path)
+
+
+def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted payments a three-second watermark would drop."""
+    return history.late_rows(_valid(spark, tables_dir))
+
+
+def late_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts the live board missed per day and segment because of late arrival."""
+    valid = _valid_once(spark, tables_dir)
+    return history.late_impact(valid, history.late_rows(valid))
+
+
+def periodic_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative distinct accounts per day and segment at every event-time minute."""
+    return history.periodic_snapshots(_valid_once(spark, tables_dir))
+
+
+def distinct_idle_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct accounts per segment over sessions ending after six idle hours."""
+    return history.distinct_idle_expiry(_valid(spark, tables_dir))

@@ -29,3 +29,14 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the work folder."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    Used where one intermediate feeds several branches of a plan, so the
+    expensive decode upstream runs once, and the lineage is cut at a reliable
+    copy that survives the loss of an executor.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
