@@ -17,9 +17,11 @@ from pyspark.sql import types as T
 from paysight.config import DEFAULT_RULES
 from paysight.functions import render
 from paysight.functions import timecols as tc
-from paysight.plans import counts, history, reports, routing
+from paysight.operators.merge import merge_latest
+from paysight.plans import counts, documents, exports, fees, history, reports, routing
 from paysight.session import materialize, run_dir
 from paysight.sources import cdc
+from paysight.sources import fee_lines as fl
 from paysight.sources.tables import read_table, spread
 
 UTC8 = timezone(timedelta(hours=8))
@@ -321,3 +323,161 @@ def periodic_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_idle_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct accounts per segment over sessions ending after six idle hours."""
     return history.distinct_idle_expiry(_valid(spark, tables_dir))
+
+
+# --- fee lines --------------------------------------------------------------------------
+
+
+def _fee_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "fee_lines"))
+
+
+def _fee_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fl.fee_events(fl.parse_lines(_fee_lines(spark, tables_dir)))
+
+
+def ingest_fee_lines(lines: DataFrame, events_path: str, quarantine_path: str) -> None:
+    """Write typed fee events and quarantined lines; every line lands in exactly one."""
+    parsed = materialize(fl.parse_lines(lines))
+    fl.fee_events(parsed).write.mode("overwrite").parquet(events_path)
+    fl.fee_quarantine(parsed).write.mode("overwrite").parquet(quarantine_path)
+
+
+def delimited_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed fee events from raw fee lines, with unparsable lines set aside."""
+    base = run_dir(spark, "delimited_ingest")
+    ingest_fee_lines(_fee_lines(spark, tables_dir), f"{base}/events", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/events").select(*fl.FEE_EVENT_COLUMNS)
+
+
+def keyed_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fee totals per id and five-minute window with the first-arrived event's time."""
+    return fees.keyed_window_sum(_fee_events(spark, tables_dir))
+
+
+def running_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fee event with its window's fee total so far."""
+    return fees.running_window_sum(_fee_events(spark, tables_dir))
+
+
+def running_keyed_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fee event with its id's fee total so far."""
+    return fees.running_keyed_sum(_fee_events(spark, tables_dir))
+
+
+def count_or_timeout_snapshots(spark: SparkSession, tables_dir: str, size: int = 3, interval_ms: int = 60_000) -> DataFrame:
+    """Fee window snapshots every ``size`` events or after ``interval_ms`` of waiting, and at close."""
+    lines = materialize(fl.parse_lines(_fee_lines(spark, tables_dir)))
+    return fees.count_or_timeout_snapshots(lines, fl.fee_events(lines), size, interval_ms)
+
+
+# --- documents ----------------------------------------------------------------------------
+
+
+def token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count of each document line's last token, in document order."""
+    return documents.token_count(spread(read_table(spark, tables_dir, "documents")))
+
+
+# --- the nightly export and current state ------------------------------------------------
+
+
+def _books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "payment_books")
+
+
+def payment_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported payments as compact JSON with five numeric fields."""
+    return exports.payment_json(_books(spark, tables_dir))
+
+
+def export_daily_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily board built from the nightly export."""
+    return exports.export_daily_board(_books(spark, tables_dir))
+
+
+def export_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments missing from the capture or the export, or captured with other values."""
+    return exports.export_reconciliation(_decoded(spark, tables_dir), _books(spark, tables_dir))
+
+
+def load_payment_books(spark: SparkSession, books: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Merge usable export rows into a payments table keyed by jour_no; quarantine the rest."""
+    usable = exports.export_usable(books).withColumn("__order", F.struct("export_date"))
+    merge_latest(spark, usable, table_path, ["jour_no"])
+    exports.export_quarantine(books).write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.parquet(table_path).select(
+        "jour_no", "acc_num", "fee_num", "dealer_num", "rec_flag", "deal_time", "event_ts", "local_date", "export_date"
+    )
+
+
+def payment_books_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly export validated and loaded as a payments table keyed by jour_no."""
+    base = run_dir(spark, "payment_books_ingest")
+    return load_payment_books(spark, _books(spark, tables_dir), f"{base}/payments", f"{base}/quarantine")
+
+
+def payments_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of each source payment after all inserts, updates, reads and deletes."""
+    path = run_dir(spark, "payments_current_state")
+    merge_latest(spark, exports.changes(_messages(spark, tables_dir)), path, ["jour_no"])
+    return exports.current_state(spark.read.parquet(path))
+
+
+# --- landing ------------------------------------------------------------------------------------
+
+
+def raw_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message landed unparsed as text, partitioned by UTC+8 arrival date."""
+    path = run_dir(spark, "raw_landing")
+    land_raw(spark, _messages(spark, tables_dir), path)
+    return read_landing(spark, path)
+
+
+LANDING_COLUMNS = ("partition", "offset", "arrival_ts", "arrival_date", "key_text", "value_text")
+
+
+def land_raw(spark: SparkSession, messages: DataFrame, path: str) -> None:
+    """Append messages as text to a landing table, skipping positions it already holds."""
+    rows = cdc.raw_text(messages)
+    current = read_landing(spark, path, missing_ok=True)
+    if current is not None:
+        rows = rows.join(
+            current.select("partition", "offset", "arrival_date"), ["arrival_date", "partition", "offset"], "left_anti"
+        )
+    rows.select(*LANDING_COLUMNS).write.mode("append").partitionBy("arrival_date").parquet(path)
+
+
+LANDING_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("arrival_ts", T.TimestampType()),
+        T.StructField("key_text", T.StringType()),
+        T.StructField("value_text", T.StringType()),
+        T.StructField("arrival_date", T.DateType()),
+    ]
+)
+
+
+def read_landing(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame | None:
+    from paysight.operators.merge import read_keyed_table
+
+    df = read_keyed_table(spark, path, LANDING_SCHEMA)
+    if df is None:
+        if missing_ok:
+            return None
+        raise FileNotFoundError(path)
+    return df.select(*LANDING_COLUMNS)
+
+
+def valid_payments_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity rules applied to raw message text, without decoding time fields."""
+    return cdc.valid_payments_raw(_messages(spark, tables_dir))
+
+
+def calendar_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day starts, meal boundaries, same-day flag and a readable label per decoded payment."""
+    from paysight.plans.calendar import enrich
+
+    return enrich(_decoded(spark, tables_dir))

@@ -303,3 +303,55 @@ def local_midnight_ms(as_of_ms: int, rules: BoardRules = DEFAULT_RULES) -> int:
 def arrived_since(raw: DataFrame, start_ms: int) -> DataFrame:
     """Messages that arrived at or after ``start_ms``, selected on arrival time only."""
     return raw.where(F.col("timestamp") >= F.timestamp_millis(F.lit(start_ms)))
+
+
+# Only the fields the raw validity rules read; every other field is skipped.
+RAW_RULES_SCHEMA = T.StructType(
+    [
+        T.StructField("op", T.StringType()),
+        T.StructField(
+            "after",
+            T.StructType([T.StructField(f, T.StringType()) for f in ("AccNum", "FeeNum", "DealerNum", "RecFlag")]),
+        ),
+        T.StructField("_corrupt_record", T.StringType()),
+    ]
+)
+
+
+def valid_payments_raw(raw: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame:
+    """Validity rules on raw message text, for landed messages; time and account are not read.
+
+    Keeps a row whose value is a JSON object with op ``c`` and an ``after``
+    object whose RecFlag, FeeNum and DealerNum text forms, with any double
+    quotes removed, pass the rules.
+    """
+    text = F.col("value").cast("string")
+    body = F.ltrim(text)
+    staged = raw.select(
+        "partition",
+        "offset",
+        (F.col("value").isNotNull() & body.startswith("{") & F.rtrim(body).endswith("}")).alias("__obj"),
+        F.from_json(text, RAW_RULES_SCHEMA, JSON_OPTIONS).alias("__p"),
+    )
+
+    def unquoted(field: str) -> Column:
+        return F.replace(F.col(f"__p.after.{field}"), F.lit('"'), F.lit(""))
+
+    columns = [
+        F.col("partition"),
+        F.col("offset"),
+        F.col("__p.after.AccNum").alias("acc_text"),
+        unquoted("FeeNum").alias("fee_num"),
+        unquoted("DealerNum").alias("dealer_num"),
+        (
+            F.col("__obj")
+            & F.col("__p").isNotNull()
+            & F.col("__p._corrupt_record").isNull()
+            & (F.col("__p.op") == F.lit(rules.insert_op))
+            & F.col("__p.after").isNotNull()
+            & (unquoted("RecFlag") == F.lit(rules.success_flag))
+            & unquoted("FeeNum").isin(*rules.fee_types)
+            & unquoted("DealerNum").isin(*rules.dealers)
+        ).alias("__keep"),
+    ]
+    return _barrier(staged, columns).where("__keep").drop("__keep")
