@@ -178,10 +178,11 @@ BOARD_TABLE_SCHEMA = T.StructType(
 BOARD_COLUMNS = ("local_date", "breakfastNum", "lunchNum", "dinnerNum", "supermarketNum")
 
 
-def write_board_table(board: DataFrame, path: str) -> None:
+def write_board_table(board: DataFrame, path: str, with_json: bool = False) -> None:
     """Write boards partitioned by local_date, replacing only the dates present in ``board``."""
+    cols = [*BOARD_COLUMNS, "board"] if with_json else list(BOARD_COLUMNS)
     (
-        board.select(*BOARD_COLUMNS)
+        board.select(*cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("local_date")
@@ -439,13 +440,9 @@ LANDING_COLUMNS = ("partition", "offset", "arrival_ts", "arrival_date", "key_tex
 
 def land_raw(spark: SparkSession, messages: DataFrame, path: str) -> None:
     """Append messages as text to a landing table, skipping positions it already holds."""
-    rows = cdc.raw_text(messages)
-    current = read_landing(spark, path, missing_ok=True)
-    if current is not None:
-        rows = rows.join(
-            current.select("partition", "offset", "arrival_date"), ["arrival_date", "partition", "offset"], "left_anti"
-        )
-    rows.select(*LANDING_COLUMNS).write.mode("append").partitionBy("arrival_date").parquet(path)
+    from paysight.streaming.sinks import append_new
+
+    append_new(spark, cdc.raw_text(messages), path, ["partition", "offset"], "arrival_date", LANDING_SCHEMA)
 
 
 LANDING_SCHEMA = T.StructType(
