@@ -13,6 +13,7 @@ from paysight.config import BOARD_KEYS, DAY_MS, DEFAULT_RULES, HOUR_MS, MINUTE_M
 from paysight.functions import timecols as tc
 from paysight.operators import distinct as D
 from paysight.plans import routing
+from paysight.sources import cdc
 
 
 def segment_counts(valid: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame:
@@ -230,3 +231,122 @@ def arrival_delay_profile(valid: DataFrame) -> DataFrame:
         count_if(x > 3_600_000).alias("over_1h"),
         F.max(x).cast("bigint").alias("max_delay_ms"),
     )
+
+
+# Reference statements in DuckDB SQL over the raw tables, composed on the decoding rules.
+_CTES = cdc.DECODED_SQL_CTES
+
+SEGMENT_COUNTS_SQL = _CTES + """
+SELECT local_date, segment, count(DISTINCT acc_num) AS n FROM routed WHERE segment IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_BOARD_SQL = _CTES + """
+SELECT local_date,
+  count(DISTINCT acc_num) FILTER (WHERE segment = 'breakfast') AS breakfastNum,
+  count(DISTINCT acc_num) FILTER (WHERE segment = 'lunch') AS lunchNum,
+  count(DISTINCT acc_num) FILTER (WHERE segment = 'dinner') AS dinnerNum,
+  count(DISTINCT acc_num) FILTER (WHERE segment = 'supermarket') AS supermarketNum
+FROM routed WHERE segment IS NOT NULL GROUP BY local_date
+"""
+
+BOARD_JSON_SQL = "WITH board AS (" + DAILY_BOARD_SQL + """)
+SELECT local_date, '{"breakfastNum":' || breakfastNum || ',"lunchNum":' || lunchNum || ',"dinnerNum":' || dinnerNum
+       || ',"supermarketNum":' || supermarketNum || '}' AS board FROM board
+"""
+
+
+def _segment_daily_sql(name: str) -> str:
+    return _CTES + f"""
+SELECT local_date, count(DISTINCT acc_num) AS n FROM routed WHERE segment = '{name}' GROUP BY local_date
+"""
+
+
+SUPERMARKET_DAILY_SQL = _segment_daily_sql("supermarket")
+BREAKFAST_DAILY_SQL = _segment_daily_sql("breakfast")
+LUNCH_DAILY_SQL = _segment_daily_sql("lunch")
+DINNER_DAILY_SQL = _segment_daily_sql("dinner")
+
+DISTINCT_ACCOUNTS_DAILY_SQL = _CTES + """
+SELECT local_date, count(DISTINCT acc_num) AS accounts FROM valid GROUP BY local_date
+"""
+
+DISTINCT_CHANNEL_DAILY_SQL = _CTES + """
+SELECT local_date, channel, count(DISTINCT acc_num) AS accounts FROM routed GROUP BY ALL
+"""
+
+SEGMENT_SPAN_DISTINCT_SQL = _CTES + """
+SELECT segment, count(DISTINCT acc_num) AS accounts, count(DISTINCT local_date) AS days
+FROM routed WHERE segment IS NOT NULL GROUP BY segment
+"""
+
+WEEKLY_SEGMENT_VISITORS_SQL = _CTES + """
+SELECT CAST(date_trunc('week', local_date) AS DATE) AS week_start, segment,
+       count(DISTINCT acc_num) AS accounts, count(DISTINCT local_date) AS days
+FROM routed WHERE segment IS NOT NULL GROUP BY ALL
+"""
+
+SEGMENT_OVERLAP_SQL = _CTES + """
+SELECT local_date, segments_used, count(*) AS accounts FROM (
+  SELECT local_date, acc_num, count(DISTINCT segment) AS segments_used
+  FROM routed WHERE segment IS NOT NULL GROUP BY ALL) GROUP BY ALL
+"""
+
+REPEAT_DINERS_SQL = _CTES + """
+SELECT segment, days_active, count(*) AS accounts FROM (
+  SELECT segment, acc_num, count(DISTINCT local_date) AS days_active
+  FROM routed WHERE segment IS NOT NULL GROUP BY ALL) GROUP BY ALL
+"""
+
+NEW_ACCOUNTS_DAILY_SQL = _CTES + """
+, firsts AS (SELECT acc_num, min(local_date) AS first_day FROM valid GROUP BY acc_num)
+SELECT v.local_date, count(DISTINCT v.acc_num) AS active_accounts,
+       count(DISTINCT v.acc_num) FILTER (WHERE f.first_day = v.local_date) AS new_accounts
+FROM valid v JOIN firsts f USING (acc_num) GROUP BY v.local_date
+"""
+
+HOURLY_CHANNEL_VISITORS_SQL = _CTES + """
+SELECT local_date, CAST(floor((((deal_time % 86400000) + 86400000) % 86400000) / 3600000) AS INTEGER) AS hour,
+       channel, count(DISTINCT acc_num) AS accounts, count(DISTINCT ("partition", "offset")) AS payments
+FROM routed GROUP BY ALL
+"""
+
+SEGMENT_PAYMENT_VOLUME_SQL = _CTES + """
+SELECT local_date, segment,
+  count(DISTINCT CASE WHEN jour_no IS NOT NULL THEN 'j' || jour_no ELSE 'p' || "partition" || ':' || "offset" END)
+    AS payments,
+  count(DISTINCT acc_num) AS accounts
+FROM routed WHERE segment IS NOT NULL GROUP BY ALL
+"""
+
+MEAL_COUNTS_INCLUSIVE_SQL = _CTES + """
+SELECT local_date, meal, count(DISTINCT acc_num) AS n FROM (
+  SELECT local_date, acc_num,
+    CASE WHEN m BETWEEN 21600000 AND 32400000 THEN 'breakfast'
+         WHEN m BETWEEN 39600000 AND 46800000 THEN 'lunch'
+         WHEN m BETWEEN 57600000 AND 68400000 THEN 'dinner' END AS meal
+  FROM (SELECT *, ((deal_time % 86400000) + 86400000) % 86400000 AS m FROM routed WHERE channel = 'canteen'))
+WHERE meal IS NOT NULL GROUP BY ALL
+"""
+
+ARRIVAL_DAY_COUNTS_SQL = _CTES + """
+SELECT CAST(epoch_ms(epoch_ms(arrival_ts) + 28800000) AS DATE) AS arrival_date, segment,
+       count(DISTINCT acc_num) AS n
+FROM routed WHERE segment IS NOT NULL GROUP BY ALL
+"""
+
+INTERVAL_DELTAS_SQL = _CTES + """
+SELECT local_date, segment, epoch_ms(deal_time - (((deal_time % 60000) + 60000) % 60000) - 28800000) AS interval_start,
+       count(*) AS payments, count(DISTINCT acc_num) AS n
+FROM routed WHERE segment IS NOT NULL GROUP BY ALL
+"""
+
+ARRIVAL_DELAY_PROFILE_SQL = _CTES + """
+SELECT local_date, count(*) AS payments,
+  count(*) FILTER (WHERE d < 0) AS early,
+  count(*) FILTER (WHERE d BETWEEN 0 AND 3000) AS within_3s,
+  count(*) FILTER (WHERE d > 3000 AND d <= 60000) AS within_1m,
+  count(*) FILTER (WHERE d > 60000 AND d <= 3600000) AS within_1h,
+  count(*) FILTER (WHERE d > 3600000) AS over_1h,
+  max(d) AS max_delay_ms
+FROM (SELECT local_date, epoch_ms(arrival_ts) - (deal_time - 28800000) AS d FROM valid) GROUP BY local_date
+"""

@@ -36,3 +36,20 @@ def token_count(documents: DataFrame, doc_chunk: int = DOC_CHUNK) -> DataFrame:
         toks, ["token"], ["doc_id", "line_idx"], {"running": ("sum", "__one")}, F.floor(F.col("doc_id") / doc_chunk)
     )
     return out.select("doc_id", "line_idx", "token", F.col("running").cast("bigint").alias("running"))
+
+
+# Reference statement in DuckDB SQL over the view ``documents``.
+TOKEN_COUNT_SQL = """
+WITH lines AS (
+  SELECT doc_id, i AS line_idx, string_split(text, chr(10))[i] AS line
+  FROM documents, range(1, len(string_split(text, chr(10))) + 1) AS r(i)
+  WHERE text IS NOT NULL
+),
+tokens AS (
+  SELECT doc_id, CAST(line_idx AS INTEGER) AS line_idx, string_split(rtrim(line, ' '), ' ')[-1] AS token
+  FROM lines WHERE rtrim(line, ' ') <> ''
+)
+SELECT doc_id, line_idx, token,
+       count(*) OVER (PARTITION BY token ORDER BY doc_id, line_idx) AS running
+FROM tokens
+"""

@@ -112,3 +112,47 @@ def count_or_timeout_snapshots(
         "id", "window_start", "line_no", "fee", "__received_ms"
     )
     return w.groupBy("id", "window_start").applyInPandas(_snapshot_group(size, interval_ms), SNAPSHOT_SCHEMA)
+
+
+# Reference statements in DuckDB SQL over the view ``fee_lines``.
+FEE_EVENTS_SQL_CTES = """
+WITH parts AS (
+  SELECT line_no, value, string_split(value, ',') AS f FROM fee_lines
+),
+fields AS (
+  SELECT line_no, len(f) AS n,
+    trim(f[1], ' ' || chr(9) || chr(13)) AS a, trim(f[2], ' ' || chr(9) || chr(13)) AS b,
+    trim(f[3], ' ' || chr(9) || chr(13)) AS c
+  FROM parts
+),
+events AS (
+  SELECT line_no,
+    CASE WHEN regexp_full_match(a, '-?[0-9]+') THEN TRY_CAST(a AS INTEGER) END AS id,
+    CASE WHEN regexp_full_match(b, '-?[0-9]+') THEN TRY_CAST(b AS BIGINT) END AS time,
+    CASE WHEN regexp_full_match(c, '-?[0-9]+') THEN TRY_CAST(c AS INTEGER) END AS fee
+  FROM fields WHERE n >= 3
+)
+"""
+
+DELIMITED_INGEST_SQL = FEE_EVENTS_SQL_CTES + """
+SELECT line_no, id, time, fee FROM events WHERE id IS NOT NULL AND time IS NOT NULL AND fee IS NOT NULL
+"""
+
+KEYED_WINDOW_SUM_SQL = FEE_EVENTS_SQL_CTES + """
+SELECT id, epoch_ms(time - (((time % 300000) + 300000) % 300000)) AS window_start,
+       epoch_ms(time - (((time % 300000) + 300000) % 300000) + 300000) AS window_end,
+       sum(CAST(fee AS BIGINT)) AS fee_sum, count(*) AS events, arg_min(time, line_no) AS first_time
+FROM events WHERE id IS NOT NULL AND time IS NOT NULL AND fee IS NOT NULL GROUP BY ALL
+"""
+
+RUNNING_KEYED_SUM_SQL = FEE_EVENTS_SQL_CTES + """
+SELECT line_no, id, sum(CAST(fee AS BIGINT)) OVER (PARTITION BY id ORDER BY line_no) AS running_fee
+FROM events WHERE id IS NOT NULL AND time IS NOT NULL AND fee IS NOT NULL
+"""
+
+RUNNING_WINDOW_SUM_SQL = FEE_EVENTS_SQL_CTES + """
+SELECT line_no, id, epoch_ms(time - (((time % 300000) + 300000) % 300000)) AS window_start,
+       sum(CAST(fee AS BIGINT)) OVER (PARTITION BY id, time - (((time % 300000) + 300000) % 300000)
+                                      ORDER BY line_no) AS running_fee
+FROM events WHERE id IS NOT NULL AND time IS NOT NULL AND fee IS NOT NULL
+"""

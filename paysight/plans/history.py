@@ -18,6 +18,7 @@ from paysight.functions import timecols as tc
 from paysight.operators.running import running_aggregate
 from paysight.operators.sessions import sessionize
 from paysight.plans import routing
+from paysight.sources import cdc
 
 # Arrival-time width of one chunk of a running aggregate, in microseconds.
 ARRIVAL_CHUNK_US = 60_000_000
@@ -219,3 +220,43 @@ def distinct_idle_expiry(valid: DataFrame, rules: BoardRules = DEFAULT_RULES, id
         "payments",
         "n",
     )
+
+
+# Reference statements in DuckDB SQL: distinct counts as window aggregates over arrival order.
+_SEG = cdc.DECODED_SQL_CTES + """, seg AS (SELECT * FROM routed WHERE segment IS NOT NULL)
+"""
+_ARRIVAL_RANGE = """ORDER BY arrival_ts, "partition", "offset" RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"""
+
+RUNNING_DISTINCT_SQL = _SEG + f"""
+SELECT "partition", "offset", arrival_ts, local_date, segment, acc_num,
+  count(DISTINCT acc_num) OVER (PARTITION BY local_date, segment {_ARRIVAL_RANGE}) AS n_so_far
+FROM seg
+"""
+
+BOARD_HISTORY_SQL = _SEG + f"""
+SELECT "partition", "offset", arrival_ts, local_date, segment,
+  count(DISTINCT CASE WHEN segment = 'breakfast' THEN acc_num END) OVER (PARTITION BY local_date {_ARRIVAL_RANGE})
+    AS breakfastNum,
+  count(DISTINCT CASE WHEN segment = 'lunch' THEN acc_num END) OVER (PARTITION BY local_date {_ARRIVAL_RANGE})
+    AS lunchNum,
+  count(DISTINCT CASE WHEN segment = 'dinner' THEN acc_num END) OVER (PARTITION BY local_date {_ARRIVAL_RANGE})
+    AS dinnerNum,
+  count(DISTINCT CASE WHEN segment = 'supermarket' THEN acc_num END) OVER (PARTITION BY local_date {_ARRIVAL_RANGE})
+    AS supermarketNum
+FROM seg
+"""
+
+LATE_ROWS_SQL = cdc.DECODED_SQL_CTES + """
+, positions AS (SELECT DISTINCT * FROM routed),
+marked AS (
+  SELECT *, max(deal_time) OVER (ORDER BY arrival_ts, "partition", "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3000 AS watermark_ms
+  FROM positions
+)
+SELECT "partition", "offset", arrival_ts, local_date, segment, acc_num, deal_time, watermark_ms
+FROM marked
+WHERE segment IS NOT NULL AND watermark_ms IS NOT NULL
+  AND deal_time - (((deal_time % 86400000) + 86400000) % 86400000)
+      + CASE segment WHEN 'supermarket' THEN 86400000 WHEN 'breakfast' THEN 32400000
+                     WHEN 'lunch' THEN 46800000 ELSE 68400000 END - 1 <= watermark_ms
+"""

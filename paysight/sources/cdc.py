@@ -355,3 +355,86 @@ def valid_payments_raw(raw: DataFrame, rules: BoardRules = DEFAULT_RULES) -> Dat
         ).alias("__keep"),
     ]
     return _barrier(staged, columns).where("__keep").drop("__keep")
+
+
+# The decoding and validity rules stated in DuckDB SQL over a view ``cdc_messages``,
+# as common table expressions ``decoded`` and ``valid`` for reference queries.
+DECODED_SQL_CTES = """
+WITH msg AS (
+  SELECT "partition", "offset", "timestamp" AS arrival_ts, value,
+         CASE WHEN value IS NOT NULL THEN decode(value) END AS txt
+  FROM cdc_messages
+),
+parsed AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND ltrim(txt) LIKE '{%' AND rtrim(txt) LIKE '%}'
+                 THEN txt::JSON END AS v
+  FROM msg
+),
+checked AS (
+  SELECT *,
+    v IS NOT NULL AND json_type(v) = 'OBJECT' AND json_type(v, '$.after') = 'OBJECT'
+      AND coalesce(json_type(v, '$.before'), 'NULL') IN ('NULL', 'OBJECT')
+      AND coalesce(json_type(v, '$.source'), 'NULL') IN ('NULL', 'OBJECT')
+      AND coalesce(json_type(v, '$.after.DealTime'), '') IN ('BIGINT', 'UBIGINT')
+      AND TRY_CAST(json_extract_string(v, '$.after.DealTime') AS BIGINT) NOT BETWEEN -2147483648 AND 2147483647
+      AS decodes
+  FROM parsed
+),
+extracted AS (
+  SELECT "partition", "offset", arrival_ts, txt, coalesce(decodes, false) AS decodes,
+    json_extract_string(v, '$.op') AS op,
+    CASE WHEN json_type(v, '$.after.JourNo') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(v, '$.after.JourNo') AS BIGINT) END AS jour_no,
+    CASE WHEN regexp_full_match(json_extract_string(v, '$.after.AccNum'), '-?[0-9]+')
+         THEN TRY_CAST(json_extract_string(v, '$.after.AccNum') AS BIGINT) END AS acc_num,
+    json_extract_string(v, '$.after.FeeNum') AS fee_num,
+    json_extract_string(v, '$.after.DealerNum') AS dealer_num,
+    json_extract_string(v, '$.after.RecFlag') AS rec_flag,
+    CAST(json_extract_string(v, '$.after.DealTime') AS BIGINT) AS deal_time,
+    CASE WHEN decodes THEN CAST(epoch_ms(CAST(json_extract_string(v, '$.after.DealTime') AS BIGINT)) AS DATE)
+    END AS local_date
+  FROM checked
+),
+decoded AS (SELECT * FROM extracted WHERE decodes),
+valid AS (
+  SELECT "partition", "offset", arrival_ts, jour_no, acc_num, fee_num, dealer_num, deal_time, local_date
+  FROM decoded
+  WHERE op = 'c' AND rec_flag = '1' AND fee_num IN ('50', '98', '100')
+    AND dealer_num IN ('1001', '1002', '1003', '1004', '1007', '1008', '1009', '1015')
+    AND acc_num IS NOT NULL
+),
+routed AS (
+  SELECT *,
+    CASE WHEN dealer_num IN ('1003', '1009') THEN 'supermarket' ELSE 'canteen' END AS channel,
+    CASE WHEN dealer_num IN ('1003', '1009') THEN 'supermarket'
+         WHEN ((deal_time % 86400000) + 86400000) % 86400000 >= 21600000
+          AND ((deal_time % 86400000) + 86400000) % 86400000 < 32400000 THEN 'breakfast'
+         WHEN ((deal_time % 86400000) + 86400000) % 86400000 >= 39600000
+          AND ((deal_time % 86400000) + 86400000) % 86400000 < 46800000 THEN 'lunch'
+         WHEN ((deal_time % 86400000) + 86400000) % 86400000 >= 57600000
+          AND ((deal_time % 86400000) + 86400000) % 86400000 < 68400000 THEN 'dinner'
+    END AS segment
+  FROM valid
+)
+"""
+
+# Decoded messages with their payment fields.
+CDC_DECODE_SQL = DECODED_SQL_CTES + """
+SELECT "partition", "offset", arrival_ts, op, jour_no, acc_num, fee_num, dealer_num, rec_flag, deal_time,
+       local_date FROM decoded
+"""
+
+# Messages set aside: undecodable, inserts with missing codes, or valid-looking with no usable account.
+CDC_QUARANTINE_SQL = DECODED_SQL_CTES + """
+SELECT "partition", "offset", arrival_ts, txt AS value
+FROM extracted
+WHERE NOT decodes
+   OR (op = 'c' AND (fee_num IS NULL OR dealer_num IS NULL OR rec_flag IS NULL))
+   OR (op = 'c' AND rec_flag = '1' AND fee_num IN ('50', '98', '100')
+       AND dealer_num IN ('1001', '1002', '1003', '1004', '1007', '1008', '1009', '1015') AND acc_num IS NULL)
+"""
+
+# Valid payments.
+VALID_PAYMENTS_SQL = DECODED_SQL_CTES + """
+SELECT "partition", "offset", arrival_ts, jour_no, acc_num, fee_num, dealer_num, deal_time, local_date FROM valid
+"""
