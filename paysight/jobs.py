@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from paysight.config import DEFAULT_RULES
 from paysight.functions import render
 from paysight.functions import timecols as tc
-from paysight.operators.merge import merge_latest
+from paysight.operators.merge import key_range, merge_latest
 from paysight.plans import counts, documents, exports, fees, history, reports, routing
 from paysight.session import materialize, run_dir
 from paysight.sources import cdc
@@ -25,6 +25,8 @@ from paysight.sources import fee_lines as fl
 from paysight.sources.tables import read_table, spread
 
 UTC8 = timezone(timedelta(hours=8))
+# Payment keys per partition of keyed payment tables; keys rise with time.
+PAYMENT_KEY_RANGE = 100_000
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,7 +407,7 @@ def export_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_payment_books(spark: SparkSession, books: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Merge usable export rows into a payments table keyed by jour_no; quarantine the rest."""
     usable = exports.export_usable(books).withColumn("__order", F.struct("export_date"))
-    merge_latest(spark, usable, table_path, ["jour_no"])
+    merge_latest(spark, usable, table_path, ["jour_no"], key_range("jour_no", PAYMENT_KEY_RANGE))
     exports.export_quarantine(books).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(table_path).select(
         "jour_no", "acc_num", "fee_num", "dealer_num", "rec_flag", "deal_time", "event_ts", "local_date", "export_date"
@@ -421,7 +423,7 @@ def payment_books_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payments_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of each source payment after all inserts, updates, reads and deletes."""
     path = run_dir(spark, "payments_current_state")
-    merge_latest(spark, exports.changes(_messages(spark, tables_dir)), path, ["jour_no"])
+    merge_latest(spark, exports.changes(_messages(spark, tables_dir)), path, ["jour_no"], key_range("jour_no", PAYMENT_KEY_RANGE))
     return exports.current_state(spark.read.parquet(path))
 
 

@@ -6,9 +6,12 @@ so applying a batch twice, or batches in any split, gives the same table.
 Deletes are kept as rows marked deleted so an older change replayed later
 cannot bring a deleted key back; readers filter them out.
 
-The table is partitioned by a hash bucket of the key, so a merge rewrites only
-the buckets its batch touches (dynamic partition overwrite), and a key always
-stays in its bucket.
+The table is partitioned by a value derived from the key alone (a key range,
+a date in the key, or a hash bucket), so a key always stays in its partition
+and a merge rewrites only the partitions its batch touches (dynamic partition
+overwrite).  Choose a derivation that follows time where the key does: payment
+keys rise as payments are made, so ranges of them keep a batch of recent
+changes inside a few recent partitions instead of touching the whole table.
 """
 
 from __future__ import annotations
@@ -43,17 +46,27 @@ def read_keyed_table(spark: SparkSession, path: str, schema=None) -> DataFrame |
         return None
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: Sequence[str], buckets: int = BUCKETS) -> None:
-    """Merge ``updates`` (with ``__order``) into the table at ``path``, last writer wins."""
+def key_range(column: str, width: int):
+    """Partition by ranges of ``width`` consecutive values of an integer key."""
+    return F.floor(F.col(column) / F.lit(width)).cast("bigint")
+
+
+def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: Sequence[str], partition_by=None) -> None:
+    """Merge ``updates`` (with ``__order``) into the table at ``path``, last writer wins.
+
+    ``partition_by`` is a column computed from the key columns only; by default
+    a hash bucket of the key.
+    """
     key = list(key)
-    updates = latest_per_key(updates, key).withColumn("__bucket", bucket_of(key, buckets))
+    part = partition_by if partition_by is not None else bucket_of(key)
+    updates = latest_per_key(updates, key).withColumn("__bucket", part)
     current = read_keyed_table(spark, path)
     if current is not None:
         touched = updates.select("__bucket").distinct()
         existing = current.join(touched, "__bucket", "left_semi").select(*updates.columns)
         # Cut the lineage to the table's files before the same buckets are overwritten.
         merged = materialize(latest_per_key(existing.unionByName(updates).drop("__bucket"), key)).withColumn(
-            "__bucket", bucket_of(key, buckets)
+            "__bucket", part
         )
     else:
         merged = updates

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from paysight.config import DAY_MS, DEFAULT_RULES, HOUR_MS, MINUTE_MS, BoardRules
 from paysight.functions import render
 from paysight.functions import timecols as tc
-from paysight.operators.merge import latest_per_key, merge_latest
+from paysight.operators.merge import key_range, merge_latest
 from paysight.plans import exports, routing
 from paysight.session import run_dir
 from paysight.sources import cdc
@@ -140,7 +140,13 @@ def window_sum_job(spark: SparkSession, source: str, totals_path: str, checkpoin
     """Keep five-minute fee totals per id under a one-second watermark, upserted per batch."""
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, updates.withColumn("__order", F.struct(F.lit(batch_id).alias("b"))), totals_path, ["id", "window_start"])
+        merge_latest(
+            spark,
+            updates.withColumn("__order", F.struct(F.lit(batch_id).alias("b"))),
+            totals_path,
+            ["id", "window_start"],
+            tc.wall_date(tc.epoch_ms("window_start")),
+        )
 
     writer = _fee_window_totals(spark, source, max_files).writeStream.outputMode("update").foreachBatch(write_batch)
     run_to_end(writer, checkpoint)
@@ -221,7 +227,10 @@ def segment_counts_job(
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
         rows = _counts_from_updates(updates, rules).persist()
-        merge_latest(spark, rows.withColumn("__order", F.struct("n")), counts_path, ["local_date", "segment", "bucket"])
+        merge_latest(
+            spark, rows.withColumn("__order", F.struct("n")), counts_path, ["local_date", "segment", "bucket"],
+            F.col("local_date"),
+        )
         if board_path is not None:
             touched = rows.select("local_date").distinct()
             counts = read_segment_counts(spark, counts_path).join(touched, "local_date", "left_semi")
@@ -386,7 +395,9 @@ def payments_upsert_job(spark: SparkSession, source: str, state_path: str, check
     """Merge each batch of inserts, updates, reads and deletes into the current-state table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, exports.changes(batch), state_path, ["jour_no"])
+        from paysight.jobs import PAYMENT_KEY_RANGE
+
+        merge_latest(spark, exports.changes(batch), state_path, ["jour_no"], key_range("jour_no", PAYMENT_KEY_RANGE))
 
     run_to_end(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint)
 
@@ -410,7 +421,9 @@ def quarantine_counts_job(
     )
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, updates.withColumn("__order", F.struct("messages")), counts_path, ["arrival_date"])
+        merge_latest(
+            spark, updates.withColumn("__order", F.struct("messages")), counts_path, ["arrival_date"], F.col("arrival_date")
+        )
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
