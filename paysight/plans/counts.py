@@ -233,7 +233,7 @@ def arrival_delay_profile(valid: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements in DuckDB SQL over the raw tables, composed on the decoding rules.
+# Cross-check statements in DuckDB SQL over the raw tables, composed on the decoding rules.
 _CTES = cdc.DECODED_SQL_CTES
 
 SEGMENT_COUNTS_SQL = _CTES + """

@@ -38,7 +38,7 @@ def token_count(documents: DataFrame, doc_chunk: int = DOC_CHUNK) -> DataFrame:
     return out.select("doc_id", "line_idx", "token", F.col("running").cast("bigint").alias("running"))
 
 
-# Reference statement in DuckDB SQL over the view ``documents``.
+# Cross-check statement in DuckDB SQL over the view ``documents``.
 TOKEN_COUNT_SQL = """
 WITH lines AS (
   SELECT doc_id, i AS line_idx, string_split(text, chr(10))[i] AS line

@@ -114,7 +114,7 @@ def count_or_timeout_snapshots(
     return w.groupBy("id", "window_start").applyInPandas(_snapshot_group(size, interval_ms), SNAPSHOT_SCHEMA)
 
 
-# Reference statements in DuckDB SQL over the view ``fee_lines``.
+# Cross-check statements in DuckDB SQL over the view ``fee_lines``.
 FEE_EVENTS_SQL_CTES = """
 WITH parts AS (
   SELECT line_no, value, string_split(value, ',') AS f FROM fee_lines

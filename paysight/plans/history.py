@@ -222,7 +222,7 @@ def distinct_idle_expiry(valid: DataFrame, rules: BoardRules = DEFAULT_RULES, id
     )
 
 
-# Reference statements in DuckDB SQL: distinct counts as window aggregates over arrival order.
+# Cross-check statements in DuckDB SQL: distinct counts as window aggregates over arrival order.
 _SEG = cdc.DECODED_SQL_CTES + """, seg AS (SELECT * FROM routed WHERE segment IS NOT NULL)
 """
 _ARRIVAL_RANGE = """ORDER BY arrival_ts, "partition", "offset" RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"""

@@ -358,7 +358,7 @@ def valid_payments_raw(raw: DataFrame, rules: BoardRules = DEFAULT_RULES) -> Dat
 
 
 # The decoding and validity rules stated in DuckDB SQL over a view ``cdc_messages``,
-# as common table expressions ``decoded`` and ``valid`` for reference queries.
+# as common table expressions ``decoded`` and ``valid`` for cross-check queries.
 DECODED_SQL_CTES = """
 WITH msg AS (
   SELECT "partition", "offset", "timestamp" AS arrival_ts, value,

@@ -1,4 +1,4 @@
-"""Each query equals its reference statement in DuckDB SQL, as a multiset of rows."""
+"""Each query equals its cross-check statement in DuckDB SQL, as a multiset of rows."""
 
 from __future__ import annotations
 
@@ -45,6 +45,6 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, tables_dir, name):
+def test_query_matches_crosscheck_sql(spark, tables_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, tables_dir), tables_dir, sql)
