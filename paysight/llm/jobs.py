@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysight.llm.decontamination import contaminated_documents
 from paysight.llm.exact_dedup import exact_duplicates
 from paysight.llm.mixing import mix_plan
 from paysight.llm.quality import quality_scores
@@ -82,3 +83,9 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return similar_documents(read_documents(spark, tables_dir), words=5, percent=80)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold items of the benchmark."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return contaminated_documents(read_documents(spark, tables_dir), benchmark)
