@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from paysight.config import DAY_MS, HOUR_MS, MINUTE_MS
 
 
+# A TIMESTAMP counts microseconds in 64 bits; a day is left for sums with it.
+MAX_INSTANT_MS = 2**63 // 1000 - DAY_MS
+
+
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -30,13 +34,17 @@ def ms_of_day(ms: Column | str) -> Column:
 
 
 def wall_date(ms: Column | str) -> Column:
-    """Calendar date of an epoch value read as UTC (the wall-clock date of DealTime)."""
-    return F.date_from_unix_date((floor_to(ms, DAY_MS) / F.lit(DAY_MS)).cast("int"))
+    """Calendar date of an epoch value read as UTC (the wall-clock date of DealTime).
+
+    Null beyond the range of TIMESTAMP.
+    """
+    date = F.date_from_unix_date((floor_to(ms, DAY_MS) / F.lit(DAY_MS)).cast("int"))
+    return F.when(_c(ms).between(-MAX_INSTANT_MS, MAX_INSTANT_MS), date)
 
 
 def instant(ms: Column | str) -> Column:
-    """The TIMESTAMP at epoch milliseconds ``ms``."""
-    return F.timestamp_millis(_c(ms))
+    """The TIMESTAMP at epoch milliseconds ``ms``; null beyond its range."""
+    return F.when(_c(ms).between(-MAX_INSTANT_MS, MAX_INSTANT_MS), F.timestamp_millis(_c(ms)))
 
 
 def epoch_ms(ts: Column | str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from paysight.config import DEFAULT_RULES
 from paysight.functions import render
 from paysight.functions import timecols as tc
-from paysight.operators.merge import key_range, merge_latest
+from paysight.operators.merge import key_range, merge_latest, read_keyed_table
 from paysight.plans import counts, documents, exports, fees, history, reports, routing
 from paysight.session import materialize, run_dir
 from paysight.sources import cdc
@@ -26,7 +26,7 @@ from paysight.sources.tables import read_table, spread
 
 UTC8 = timezone(timedelta(hours=8))
 # Payment keys per partition of keyed payment tables; keys rise with time.
-PAYMENT_KEY_RANGE = 100_000
+PAYMENT_KEY_RANGE = 10_000_000
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,8 +370,7 @@ def running_keyed_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_or_timeout_snapshots(spark: SparkSession, tables_dir: str, size: int = 3, interval_ms: int = 60_000) -> DataFrame:
     """Fee window snapshots every ``size`` events or after ``interval_ms`` of waiting, and at close."""
-    lines = materialize(fl.parse_lines(_fee_lines(spark, tables_dir)))
-    return fees.count_or_timeout_snapshots(lines, fl.fee_events(lines), size, interval_ms)
+    return fees.count_or_timeout_snapshots(fl.parse_lines(_fee_lines(spark, tables_dir)), size, interval_ms)
 
 
 # --- documents ----------------------------------------------------------------------------
@@ -404,12 +403,16 @@ def export_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.export_reconciliation(_decoded(spark, tables_dir), _books(spark, tables_dir))
 
 
+PAYMENTS_SCHEMA = """jour_no bigint, acc_num bigint, fee_num int, dealer_num int, rec_flag int, deal_time bigint,
+    event_ts timestamp, local_date date, export_date date"""
+
+
 def load_payment_books(spark: SparkSession, books: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Merge usable export rows into a payments table keyed by jour_no; quarantine the rest."""
     usable = exports.export_usable(books).withColumn("__order", F.struct("export_date"))
     merge_latest(spark, usable, table_path, ["jour_no"], key_range("jour_no", PAYMENT_KEY_RANGE))
     exports.export_quarantine(books).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(table_path).select(
+    return read_keyed_table(spark, table_path, PAYMENTS_SCHEMA).select(
         "jour_no", "acc_num", "fee_num", "dealer_num", "rec_flag", "deal_time", "event_ts", "local_date", "export_date"
     )
 
@@ -424,7 +427,7 @@ def payments_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of each source payment after all inserts, updates, reads and deletes."""
     path = run_dir(spark, "payments_current_state")
     merge_latest(spark, exports.changes(_messages(spark, tables_dir)), path, ["jour_no"], key_range("jour_no", PAYMENT_KEY_RANGE))
-    return exports.current_state(spark.read.parquet(path))
+    return exports.current_state(read_keyed_table(spark, path, exports.STATE_SCHEMA))
 
 
 # --- landing ------------------------------------------------------------------------------------
@@ -460,8 +463,6 @@ LANDING_SCHEMA = T.StructType(
 
 
 def read_landing(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame | None:
-    from paysight.operators.merge import read_keyed_table
-
     df = read_keyed_table(spark, path, LANDING_SCHEMA)
     if df is None:
         if missing_ok:

@@ -20,9 +20,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from paysight.session import materialize
+from paysight.session import materialize, run_dir
 
 BUCKETS = 64
 
@@ -38,12 +39,14 @@ def latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return best.select(*key, *[F.col(f"__row.{c}").alias(c) for c in payload])
 
 
-def read_keyed_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_keyed_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table at ``path``; empty when nothing was written there yet.  Other errors are raised."""
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def key_range(column: str, width: int):
@@ -59,20 +62,20 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: Sequen
     """
     key = list(key)
     part = partition_by if partition_by is not None else bucket_of(key)
-    updates = latest_per_key(updates, key).withColumn("__bucket", part)
-    current = read_keyed_table(spark, path)
-    if current is not None:
-        touched = updates.select("__bucket").distinct()
-        existing = current.join(touched, "__bucket", "left_semi").select(*updates.columns)
-        # Cut the lineage to the table's files before the same buckets are overwritten.
-        merged = materialize(latest_per_key(existing.unionByName(updates).drop("__bucket"), key)).withColumn(
-            "__bucket", part
-        )
-    else:
-        merged = updates
+    updates = materialize(latest_per_key(updates, key).withColumn("__bucket", part))
+    current = read_keyed_table(spark, path, updates.schema)
+    existing = current.join(updates.select("__bucket").distinct(), "__bucket", "left_semi").select(*updates.columns)
+    # The merged partitions are written aside first, as they replace the files they are read from.
+    staging = run_dir(spark, "merge")
+    latest_per_key(existing.unionByName(updates).drop("__bucket"), key).write.parquet(staging)
+    merged = spark.read.schema(updates.drop("__bucket").schema).parquet(staging).withColumn("__bucket", part)
     (
-        merged.write.mode("overwrite")
+        # Gathers a partition's rows into few files, and splits a large partition over several tasks.
+        merged.hint("rebalance", "__bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("__bucket")
         .parquet(path)
     )
+    folder = spark._jvm.org.apache.hadoop.fs.Path(staging)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

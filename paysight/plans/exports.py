@@ -147,26 +147,30 @@ def _change_schema(deal_time: T.DataType, before_jour: bool) -> T.StructType:
 
 # DealTime must be an integer and a delete's before image must hold an integer JourNo.
 _CHANGE_STRICT = _change_schema(T.LongType(), True)
-# Inserts, updates and snapshot reads whose DealTime is not an integer.
+# Bodies that fail it: only the after image counts, and its DealTime may be any text.
 _CHANGE_RELAXED = _change_schema(T.StringType(), False)
 
 STATE_COLUMNS = ("jour_no", "acc_num", "fee_num", "dealer_num", "rec_flag", "deal_time", "last_op", "last_arrival_ts")
 
+STATE_SCHEMA = """jour_no bigint, acc_num bigint, fee_num string, dealer_num string, rec_flag string, deal_time bigint,
+    last_op string, last_arrival_ts timestamp"""
+
 
 def changes(raw: DataFrame) -> DataFrame:
-    """Change rows keyed by jour_no with ``__order`` = arrival position, copies once.
+    """Change rows keyed by jour_no with ``__order`` = arrival position.
+
+    Copies stay: merging keeps one row per payment anyway.
 
     A change is a JSON-object message with op c, u or r and an after image
     holding an integer JourNo, or op d with a before image holding one.
     """
     text = F.col("value").cast("string")
-    body = F.ltrim(text)
-    shaped = raw.dropDuplicates(["partition", "offset"]).select(
+    shaped = raw.select(
         "partition",
         "offset",
         "timestamp",
         text.alias("__text"),
-        (F.col("value").isNotNull() & body.startswith("{") & F.rtrim(body).endswith("}")).alias("__obj"),
+        cdc.is_json_object(text).alias("__obj"),
         F.from_json(text, _CHANGE_STRICT, cdc.JSON_OPTIONS).alias("__s"),
     )
     strict_ok = F.col("__s").isNotNull() & F.col("__s._corrupt_record").isNull()
@@ -178,7 +182,7 @@ def changes(raw: DataFrame) -> DataFrame:
     relaxed_ok = F.col("__x").isNotNull() & F.col("__x._corrupt_record").isNull()
     op = F.when(F.col("__strict_ok"), F.col("__s.op")).otherwise(F.col("__x.op"))
     after = F.when(F.col("__strict_ok"), F.col("__s.after")).otherwise(
-        F.col("__x.after").withField("DealTime", F.lit(None).cast("bigint"))
+        F.col("__x.after").withField("DealTime", cdc.json_integer(F.col("__text"), "$.after.DealTime"))
     )
     ok = F.col("__obj") & (F.col("__strict_ok") | relaxed_ok)
     upsert = op.isin("c", "u", "r") & after.getField("JourNo").isNotNull()

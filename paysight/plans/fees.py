@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paysight.functions import timecols as tc
 from paysight.operators.running import running_aggregate
@@ -32,7 +33,7 @@ def keyed_window_sum(events: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame
     return agg.select(
         "id",
         tc.instant("__ws").alias("window_start"),
-        tc.instant(F.col("__ws") + F.lit(window_ms)).alias("window_end"),
+        tc.instant(F.try_add("__ws", F.lit(window_ms))).alias("window_end"),
         "fee_sum",
         "events",
         "first_time",
@@ -57,61 +58,67 @@ def running_keyed_sum(events: DataFrame) -> DataFrame:
     return out.select("line_no", "id", F.col("running_fee").cast("bigint").alias("running_fee"))
 
 
-SNAPSHOT_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.IntegerType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("at_line", T.LongType()),
-        T.StructField("cause", T.StringType()),
-        T.StructField("running_fee", T.LongType()),
-    ]
-)
+SNAPSHOT_SCHEMA = "id int, __ws bigint, at_line bigint, cause string, running_fee bigint"
+
+
+def _snapshots(size: int, interval_ms: int):
+    """Fold rows sorted by id, window and line; a window's state is a few numbers, whatever its length."""
 
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = last_line = deadline = None
+        pending = total = 0
+        out: list[tuple] = []
 
-def _snapshot_group(size: int, interval_ms: int):
-    def snapshots(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("line_no", kind="stable")
-        out = []
-        pending = 0
-        deadline = None
-        total = 0
-        last_line = None
-        key = (int(pdf["id"].iloc[0]), pdf["window_start"].iloc[0])
-        for line_no, fee, received in zip(pdf["line_no"], pdf["fee"], pdf["__received_ms"]):
-            if deadline is not None and received >= deadline:
+        def close() -> None:
+            if deadline is not None:
                 out.append((*key, last_line, "timeout", total))
-                pending, deadline = 0, None
-            total += int(fee)
-            last_line = int(line_no)
-            pending += 1
-            if deadline is None:
-                deadline = received + interval_ms
-            if pending == size:
-                out.append((*key, last_line, "count", total))
-                pending, deadline = 0, None
-        if deadline is not None:
-            out.append((*key, last_line, "timeout", total))
-        out.append((*key, last_line, "final", total))
-        return pd.DataFrame(out, columns=["id", "window_start", "at_line", "cause", "running_fee"])
-
-    return snapshots
+            if key is not None:
+                out.append((*key, last_line, "final", total))
+
+        def taken() -> pd.DataFrame:
+            rows = pd.DataFrame(out, columns=["id", "__ws", "at_line", "cause", "running_fee"])
+            out.clear()
+            return rows
+
+        for batch in batches:
+            columns = [batch[c].tolist() for c in ("id", "__ws", "line_no", "fee", "__received_ms")]
+            for own_id, window, line_no, fee, received in zip(*columns):
+                if (own_id, window) != key:
+                    close()
+                    key, deadline, pending, total = (own_id, window), None, 0, 0
+                if deadline is not None and received >= deadline:
+                    out.append((*key, last_line, "timeout", total))
+                    pending, deadline = 0, None
+                total += fee
+                last_line = line_no
+                pending += 1
+                if deadline is None:
+                    deadline = received + interval_ms
+                if pending == size:
+                    out.append((*key, last_line, "count", total))
+                    pending, deadline = 0, None
+            yield taken()
+        close()
+        yield taken()
+
+    return fold
 
 
 def count_or_timeout_snapshots(
-    lines: DataFrame, events: DataFrame, size: int = 3, interval_ms: int = 60_000, window_ms: int = WINDOW_MS
+    parsed: DataFrame, size: int = 3, interval_ms: int = 60_000, window_ms: int = WINDOW_MS
 ) -> DataFrame:
     """Snapshots of each (id, window) total every ``size`` events, when a pending event
     has waited ``interval_ms`` of processing time (``received_at``), and at window close.
 
-    The rule is a per-group state machine, so each (id, window) runs as one
-    pandas group.  A group holds one id's lines of one five-minute window,
-    which the line rate bounds; groups spread over the cluster by hash.
+    ``parsed`` are parsed fee lines.  Each task reads its windows in line order and
+    keeps the state of one at a time.
     """
-    received = lines.select("line_no", tc.epoch_ms("received_at").alias("__received_ms"))
-    w = with_window(events, window_ms).join(received, "line_no").select(
-        "id", "window_start", "line_no", "fee", "__received_ms"
+    events = with_window(parsed.where(F.col("reason").isNull()), window_ms).select(
+        "id", "__ws", "line_no", "fee", tc.epoch_ms("received_at").alias("__received_ms")
     )
-    return w.groupBy("id", "window_start").applyInPandas(_snapshot_group(size, interval_ms), SNAPSHOT_SCHEMA)
+    ordered = events.repartition("id", "__ws").sortWithinPartitions("id", "__ws", "line_no")
+    found = ordered.mapInPandas(_snapshots(size, interval_ms), SNAPSHOT_SCHEMA)
+    return found.select("id", tc.instant("__ws").alias("window_start"), "at_line", "cause", "running_fee")
 
 
 # Cross-check statements in DuckDB SQL over the view ``fee_lines``.

@@ -3,8 +3,8 @@
 A message decodes when its value is UTF-8 text of one JSON object whose
 ``after`` is an object holding ``DealTime`` as a JSON integer outside the
 32-bit range (epoch milliseconds, not seconds), and whose ``before`` and
-``source`` are objects, null or absent.  Each message is parsed once into a
-Variant; every field is then a cheap lookup.  Codes keep their text form: a
+``source`` are objects, null or absent.  White space around the object is fine,
+other text is not.  Codes keep their text form: a
 JSON string's content or a JSON number's literal, so ``"50"`` and ``50``
 compare equal while ``"050"`` does not.
 
@@ -40,7 +40,8 @@ DECODED_COLUMNS = (
     "local_date",
 )
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+# \z, unlike $, does not match before a line feed at the end.
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def integer_text(text: Column, to: str) -> Column:
@@ -90,6 +91,24 @@ JSON_OPTIONS = {
 }
 
 
+def is_json_object(text: Column) -> Column:
+    """``text`` is valid UTF-8 and holds one JSON object, with nothing but white space around it.
+
+    Spark's parser stops after the first value.  Inside an array with one more
+    element, text behind the object breaks the array or changes its length.
+    """
+    body = F.btrim(text, F.lit(" \t\r\n"))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",1]"))) == 2
+    return F.coalesce(F.is_valid_utf8(text) & body.startswith("{") & body.endswith("}") & alone, F.lit(False))
+
+
+def json_integer(text: Column, path: str) -> Column:
+    """The value at ``path`` when it is written as a JSON integer; quoted numbers are not."""
+    parent, _, field = path.rpartition(".")
+    image = F.from_json(F.get_json_object(text, parent), f"{field} bigint, _corrupt_record string", JSON_OPTIONS)
+    return F.when(image["_corrupt_record"].isNull(), image[field])
+
+
 def _barrier(df: DataFrame, columns: list[Column]) -> DataFrame:
     """Project ``columns`` through a one-element ``inline``.
 
@@ -131,12 +150,11 @@ def parse_messages(raw: DataFrame, rules: BoardRules = DEFAULT_RULES, keep_raw:
             F.col("__r.after").withField("JourNo", F.lit(None).cast("bigint"))
         ).alias("__after"),
     )
-    body = F.ltrim(F.col("value_text"))
     dt = F.col("__after.DealTime")
     decode_error = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(~F.is_valid_utf8(F.col("value_text")), F.lit("not_utf8"))
-        .when(~(body.startswith("{") & F.rtrim(body).endswith("}")), F.lit("not_a_json_object"))
+        .when(~is_json_object(F.col("value_text")), F.lit("not_a_json_object"))
         .when(~(F.col("__strict_ok") | F.col("__relaxed_ok")), F.lit("malformed_or_mistyped_envelope"))
         .when(F.col("__after").isNull(), F.lit("after_not_an_object"))
         .when(dt.isNull(), F.lit("deal_time_missing"))
@@ -160,7 +178,7 @@ def parse_messages(raw: DataFrame, rules: BoardRules = DEFAULT_RULES, keep_raw:
         F.when(ok, F.col("__after.RecFlag")).alias("rec_flag"),
         F.when(ok, F.col("__after.AccNum")).alias("acc_text"),
         F.when(ok, dt).alias("deal_time"),
-        F.when(ok, tc.instant(dt - F.lit(rules.offset_ms))).alias("event_ts"),
+        F.when(ok, tc.instant(F.try_subtract(dt, F.lit(rules.offset_ms)))).alias("event_ts"),
         F.when(ok, tc.wall_date(dt)).alias("local_date"),
     ]
     return _barrier(stage, columns)
@@ -326,11 +344,10 @@ def valid_payments_raw(raw: DataFrame, rules: BoardRules = DEFAULT_RULES) -> Dat
     quotes removed, pass the rules.
     """
     text = F.col("value").cast("string")
-    body = F.ltrim(text)
     staged = raw.select(
         "partition",
         "offset",
-        (F.col("value").isNotNull() & body.startswith("{") & F.rtrim(body).endswith("}")).alias("__obj"),
+        is_json_object(text).alias("__obj"),
         F.from_json(text, RAW_RULES_SCHEMA, JSON_OPTIONS).alias("__p"),
     )
 

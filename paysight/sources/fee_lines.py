@@ -3,7 +3,8 @@
 Fields are split on commas; blanks (space, tab, carriage return) around a
 field are ignored, and fields after the third are ignored.  A line parses when
 id and fee are 32-bit integers and time is a 64-bit integer (epoch ms of the
-true instant).  Other lines are set aside with a reason.
+true instant).  Other lines are set aside with a reason.  ``event_ts`` is null for
+times beyond the range of TIMESTAMP; ``time`` keeps them.
 """
 
 from __future__ import annotations
@@ -11,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysight.functions import timecols as tc
 from paysight.sources.cdc import integer_text
 
 BLANKS = " \t\r"
-# Epoch milliseconds that a TIMESTAMP can hold (microsecond precision in a long).
-_MAX_TS_MS = 9_223_372_036_854
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "id",
         "time",
         "fee",
-        F.when(F.abs(F.col("time")) <= _MAX_TS_MS, F.timestamp_millis(F.col("time"))).alias("event_ts"),
+        tc.instant("time").alias("event_ts"),
         reason.alias("reason"),
     )
 

@@ -61,18 +61,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+SCAN_PARTITIONS = "paysight.scanPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the session can run at once.
+    """Deal a scan over as many partitions as the session setting ``paysight.scanPartitions`` says.
 
-    A table stored as one large row group scans in one task, and every row's
-    JSON or text parsing would then run there.  Large inputs made of many
-    files already have enough splits and are returned unchanged, without a
-    shuffle.
+    For tables stored as one large row group, which otherwise scan in one task.
+    Unset, the default, scans stay as they are and nothing is shuffled.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

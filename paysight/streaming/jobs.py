@@ -13,16 +13,17 @@ return the resulting table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysight.config import DAY_MS, DEFAULT_RULES, HOUR_MS, MINUTE_MS, BoardRules
 from paysight.functions import render
 from paysight.functions import timecols as tc
-from paysight.operators.merge import key_range, merge_latest
+from paysight.operators.merge import key_range, merge_latest, read_keyed_table
 from paysight.plans import exports, routing
 from paysight.session import run_dir
 from paysight.sources import cdc
@@ -31,32 +32,47 @@ from paysight.sources.tables import FEE_LINE_SCHEMA, MESSAGE_SCHEMA, table_path
 from paysight.streaming.sinks import append_new, overwrite_batch, read_or_none
 
 FEE_CHUNK = 1_000_000
+ONE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 # --- sources -----------------------------------------------------------------------------
 
 
-def message_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Change messages as a stream from landed Parquet files with the Kafka record schema.
-
-    A Kafka source has the same columns: ``spark.readStream.format("kafka")``.
-    """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+def _stream(spark: SparkSession, source: str | DataFrame, schema: T.StructType, max_files: int | None) -> DataFrame:
+    if isinstance(source, DataFrame):
+        return source
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return reader.parquet(source)
 
 
-def fee_line_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FEE_LINE_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+def message_stream(spark: SparkSession, source: str | DataFrame, max_files: int | None = None) -> DataFrame:
+    """Change messages as a stream: a folder of landed Parquet files, or any streaming
+    DataFrame with the columns of a Kafka record, such as ``spark.readStream.format("kafka")`` gives."""
+    return _stream(spark, source, MESSAGE_SCHEMA, max_files)
+
 
+def fee_line_stream(spark: SparkSession, source: str | DataFrame, max_files: int | None = None) -> DataFrame:
+    """Fee lines as a stream: a folder of Parquet files or a streaming DataFrame with their columns."""
+    return _stream(spark, source, FEE_LINE_SCHEMA, max_files)
 
-def run_to_end(writer, checkpoint: str) -> None:
-    """Start a query on everything available now, wait for it, and surface its error."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+def run_stream(writer, checkpoint: str, trigger: dict | None = None) -> None:
+    """Run a query until it ends and surface its error.
+
+    By default it takes what is available now and stops; with another ``trigger``,
+    such as ``{"processingTime": "5 seconds"}``, it runs until it is stopped.
+    """
+    conf = SparkSession.active().conf
+    # With several stateful operators allowed, Spark drops late rows one batch later,
+    # by the watermark before the previous batch.  A query keeps the setting it starts with.
+    before = conf.get(ONE_WATERMARK, None)
+    conf.set(ONE_WATERMARK, "false")
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        conf.unset(ONE_WATERMARK) if before is None else conf.set(ONE_WATERMARK, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -68,12 +84,15 @@ def _arrival_date(rules: BoardRules = DEFAULT_RULES):
 
 # --- ingestion -------------------------------------------------------------------------------
 
+TYPED_SCHEMA = """partition int, offset bigint, arrival_ts timestamp, op string, jour_no bigint, acc_num bigint,
+    fee_num string, dealer_num string, rec_flag string, deal_time bigint, event_ts timestamp, local_date date"""
 TYPED_TABLE_COLUMNS = (*cdc.DECODED_COLUMNS, "arrival_date")
 QUARANTINE_TABLE_COLUMNS = (*cdc.QUARANTINE_COLUMNS, "arrival_date")
 
 
 def cdc_ingest_job(
-    spark: SparkSession, source: str, typed_path: str, quarantine_path: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str | DataFrame, typed_path: str, quarantine_path: str, checkpoint: str, max_files: int | None = None,
+    trigger: dict | None = None,
 ) -> None:
     """Land typed payments and quarantined messages, each position once, in one of the two."""
 
@@ -93,20 +112,23 @@ def cdc_ingest_job(
         append_new(spark, quarantined, quarantine_path, ["partition", "offset"], "arrival_date")
         parsed.unpersist()
 
-    run_to_end(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint)
+    run_stream(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
-def raw_landing_job(spark: SparkSession, source: str, landing_path: str, checkpoint: str, max_files: int | None = None) -> None:
+def raw_landing_job(spark: SparkSession, source: str | DataFrame, landing_path: str, checkpoint: str, max_files: int | None = None,
+    trigger: dict | None = None,
+) -> None:
     """Land every message as text, partitioned by UTC+8 arrival date, each position once."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         append_new(spark, cdc.raw_text(batch), landing_path, ["partition", "offset"], "arrival_date")
 
-    run_to_end(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint)
+    run_stream(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
 def fee_ingest_job(
-    spark: SparkSession, source: str, events_path: str, quarantine_path: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str | DataFrame, events_path: str, quarantine_path: str, checkpoint: str, max_files: int | None = None,
+    trigger: dict | None = None,
 ) -> None:
     """Land parsed fee events and unparsable lines, each line_no once, in one of the two."""
 
@@ -118,25 +140,38 @@ def fee_ingest_job(
         append_new(spark, bad, quarantine_path, ["line_no"], "__chunk")
         parsed.unpersist()
 
-    run_to_end(fee_line_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint)
+    run_stream(fee_line_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint, trigger)
+
+
+FEE_WINDOW_SCHEMA = "id int, window_start timestamp, window_end timestamp, fee_sum bigint, events bigint"
 
 
 # --- fee windows -------------------------------------------------------------------------------
 
 
-def _fee_window_totals(spark: SparkSession, source: str, max_files: int | None, delay: str = "1 second") -> DataFrame:
+def _watermark(delay_ms: int) -> str:
+    """Spark drops a window that ends at or before the watermark; a window's last
+    millisecond decides here, so the delay is one millisecond shorter."""
+    return f"{delay_ms - 1} milliseconds"
+
+
+def _fee_window_totals(
+    spark: SparkSession, source: str | DataFrame, max_files: int | None, delay_ms: int = 1000
+) -> DataFrame:
     events = fl.parse_lines(fee_line_stream(spark, source, max_files)).where(
         F.col("reason").isNull() & F.col("event_ts").isNotNull()
     )
     return (
-        events.withWatermark("event_ts", delay)
+        events.withWatermark("event_ts", _watermark(delay_ms))
         .groupBy("id", F.window("event_ts", "5 minutes").alias("w"))
         .agg(F.sum(F.col("fee").cast("bigint")).alias("fee_sum"), F.count("*").cast("bigint").alias("events"))
         .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "fee_sum", "events")
     )
 
 
-def window_sum_job(spark: SparkSession, source: str, totals_path: str, checkpoint: str, max_files: int | None = None) -> None:
+def window_sum_job(spark: SparkSession, source: str | DataFrame, totals_path: str, checkpoint: str, max_files: int | None = None,
+    trigger: dict | None = None,
+) -> None:
     """Keep five-minute fee totals per id under a one-second watermark, upserted per batch."""
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
@@ -149,15 +184,17 @@ def window_sum_job(spark: SparkSession, source: str, totals_path: str, checkpoin
         )
 
     writer = _fee_window_totals(spark, source, max_files).writeStream.outputMode("update").foreachBatch(write_batch)
-    run_to_end(writer, checkpoint)
+    run_stream(writer, checkpoint, trigger)
 
 
-def closed_windows_job(spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files: int | None = None) -> None:
+def closed_windows_job(spark: SparkSession, source: str | DataFrame, out_path: str, checkpoint: str, max_files: int | None = None,
+    trigger: dict | None = None,
+) -> None:
     """Append each fee window once, after the watermark has closed it."""
     writer = _fee_window_totals(spark, source, max_files).writeStream.outputMode("append").format("parquet").option(
         "path", out_path
     )
-    run_to_end(writer, checkpoint)
+    run_stream(writer, checkpoint, trigger)
 
 
 # --- live segment counts and the board ------------------------------------------------------------
@@ -174,7 +211,9 @@ def _segment_windows(valid: DataFrame, rules: BoardRules) -> DataFrame:
         start_h = (seg.start_hour - rules.utc_offset_hours) % size_h
         acc = F.col("acc_num")
         branches.append(
-            valid.where(F.col("segment") == F.lit(seg.name))
+            # Reading the event time keeps this filter above the watermark, which every
+            # valid payment advances, whatever its segment.
+            valid.where(F.when(F.col("event_ts").isNotNull(), F.col("segment") == F.lit(seg.name)))
             .groupBy(
                 F.window("event_ts", f"{size_h} hours", startTime=f"{start_h} hours").alias("w"),
                 F.bitmap_bucket_number(acc).alias("bucket"),
@@ -187,7 +226,7 @@ def _segment_windows(valid: DataFrame, rules: BoardRules) -> DataFrame:
 
 def _live_valid(stream: DataFrame, rules: BoardRules) -> DataFrame:
     valid = cdc.valid_payments(cdc.decode_messages(stream, rules), rules)
-    return routing.route(valid.withWatermark("event_ts", f"{rules.watermark_delay_ms} milliseconds"), rules)
+    return routing.route(valid.withWatermark("event_ts", _watermark(rules.watermark_delay_ms)), rules)
 
 
 def _counts_from_updates(updates: DataFrame, rules: BoardRules) -> DataFrame:
@@ -201,18 +240,20 @@ def _counts_from_updates(updates: DataFrame, rules: BoardRules) -> DataFrame:
 
 def read_segment_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """(local_date, segment, n) from the per-bucket live counts table."""
-    per_bucket = spark.read.parquet(counts_path)
+    per_bucket = read_keyed_table(spark, counts_path, "local_date date, segment string, bucket bigint, n bigint")
     return per_bucket.groupBy("local_date", "segment").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def segment_counts_job(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     counts_path: str,
     checkpoint: str,
     board_path: str | None = None,
     feed_path: str | None = None,
+    publish: Callable[[DataFrame, int], None] | None = None,
     max_files: int | None = None,
+    trigger: dict | None = None,
     rules: BoardRules = DEFAULT_RULES,
 ) -> None:
     """Live distinct accounts per (local_date, segment), bucketed by account bitmap.
@@ -220,7 +261,9 @@ def segment_counts_job(
     Each batch upserts the touched (date, segment, bucket) counts; counts only
     grow, so the larger count wins.  With ``board_path``, the boards of the
     touched dates are rebuilt and upserted, and with ``feed_path`` each changed
-    board is published as a JSON line keyed by local_date.
+    board is published as a JSON line keyed by local_date.  ``publish`` gets the
+    same rows (``local_date``, ``board``) with the batch's number, to send them on,
+    for example to a Kafka topic; a retried batch is published again.
     """
     from paysight.jobs import write_board_table
     from paysight.plans.counts import board_from_counts
@@ -238,11 +281,13 @@ def segment_counts_job(
             write_board_table(board, board_path, with_json=True)
             if feed_path is not None:
                 overwrite_batch(board.select("local_date", "board"), feed_path, batch_id)
+            if publish is not None:
+                publish(board.select("local_date", "board"), batch_id)
             board.unpersist()
         rows.unpersist()
 
     live = _segment_windows(_live_valid(message_stream(spark, source, max_files), rules), rules)
-    run_to_end(live.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    run_stream(live.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, trigger)
 
 
 # --- late audit and minute snapshots, with the watermark kept in a table ---------------------------
@@ -265,7 +310,8 @@ def _record_watermark(spark: SparkSession, wm_path: str, batch_id: int, previous
 
 
 def late_audit_job(
-    spark: SparkSession, source: str, late_path: str, state_path: str, checkpoint: str, max_files: int | None = None,
+    spark: SparkSession, source: str | DataFrame, late_path: str, state_path: str, checkpoint: str, max_files: int | None = None,
+    trigger: dict | None = None,
     rules: BoardRules = DEFAULT_RULES,
 ) -> None:
     """Record every segment payment the live job drops: the watermark before a batch is
@@ -293,15 +339,17 @@ def late_audit_job(
         _record_watermark(spark, state_path, batch_id, previous, batch_max)
         valid.unpersist()
 
-    run_to_end(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint)
+    run_stream(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
-SNAPSHOT_ACCOUNTS_SCHEMA = "local_date date, acc_num bigint, first_time bigint"
+SNAPSHOT_ACCOUNTS_SCHEMA = "acc_num bigint, first_time bigint, batch_id int, local_date date"
+SNAPSHOTS_SCHEMA = "tick_ts timestamp, n bigint, batch_id int, local_date date"
 
 
 def supermarket_snapshot_job(
-    spark: SparkSession, source: str, snapshots_path: str, state_path: str, checkpoint: str,
-    max_files: int | None = None, rules: BoardRules = DEFAULT_RULES,
+    spark: SparkSession, source: str | DataFrame, snapshots_path: str, state_path: str, checkpoint: str,
+    max_files: int | None = None,
+    trigger: dict | None = None, rules: BoardRules = DEFAULT_RULES,
 ) -> None:
     """Publish each day's cumulative distinct supermarket visitors at every event-time
     minute, once, when the watermark reaches the minute.
@@ -321,77 +369,98 @@ def supermarket_snapshot_job(
         if previous is not None:
             seg = seg.where(routing.segment_window_end(rules) - F.lit(1) > F.lit(previous - rules.watermark_delay_ms))
         firsts = seg.groupBy("local_date", "acc_num").agg(F.min("deal_time").alias("first_time"))
-        overwrite_batch(firsts, accounts_path, batch_id)
+        overwrite_batch(firsts, accounts_path, batch_id, "local_date")
         batch_max = valid.agg(F.max("deal_time")).first()[0]
         _record_watermark(spark, wm_path, batch_id, previous, batch_max)
         values = [v for v in (previous, batch_max) if v is not None]
         if values:
             new_wm = max(values) - rules.watermark_delay_ms
-            old_wm = previous - rules.watermark_delay_ms if previous is not None else None
-            held = spark.read.schema(SNAPSHOT_ACCOUNTS_SCHEMA + ", batch_id int").parquet(accounts_path).where(
-                F.col("batch_id") <= batch_id
+            # Days that closed before this batch are complete and are not read again.
+            open_from = F.lit(None) if previous is None else tc.wall_date(F.lit(previous - rules.watermark_delay_ms - 1))
+            is_open = F.coalesce(F.col("local_date") >= open_from, F.lit(True))
+            held = read_keyed_table(spark, accounts_path, SNAPSHOT_ACCOUNTS_SCHEMA).where(
+                is_open & (F.col("batch_id") <= batch_id)
             )
-            first = held.groupBy("local_date", "acc_num").agg(F.min("first_time").alias("first_time"))
-            ticks = _ticks_between(first, old_wm, new_wm, rules)
-            snaps = ticks.join(first, "local_date").where(F.col("first_time") < F.col("__tick")).groupBy(
-                "local_date", "__tick"
-            ).agg(F.count("*").cast("bigint").alias("n"))
-            out = ticks.join(snaps, ["local_date", "__tick"], "left").select(
-                "local_date",
-                tc.instant(F.col("__tick") - F.lit(rules.offset_ms)).alias("tick_ts"),
-                F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+            written = read_keyed_table(spark, snapshots_path, SNAPSHOTS_SCHEMA).where(
+                is_open & (F.col("batch_id") < batch_id)
             )
-            overwrite_batch(out, snapshots_path, batch_id)
+            overwrite_batch(_new_ticks(held, written, new_wm, rules), snapshots_path, batch_id, "local_date")
         valid.unpersist()
 
-    run_to_end(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint)
+    run_stream(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint, trigger)
+
 
+def _new_ticks(accounts: DataFrame, written: DataFrame, watermark: int, rules: BoardRules) -> DataFrame:
+    """Every minute tick that the watermark has reached and that is not written yet, with its count.
 
-def _ticks_between(first: DataFrame, old_wm: int | None, new_wm: int, rules: BoardRules) -> DataFrame:
-    """Minute ticks t per date with f < t <= day end and old_wm < t <= new_wm."""
-    bounds = first.groupBy("local_date").agg(F.min("first_time").alias("__f"))
-    day_end = tc.floor_to("__f", DAY_MS) + F.lit(DAY_MS)
-    lo = tc.floor_to("__f", MINUTE_MS) + F.lit(MINUTE_MS)
-    if old_wm is not None:
-        lo = F.greatest(lo, F.lit(old_wm - old_wm % MINUTE_MS + MINUTE_MS))
-    hi = F.least(day_end, F.lit(new_wm - new_wm % MINUTE_MS))
-    return bounds.where(lo <= hi).select(
-        "local_date", F.explode(F.sequence(lo, hi, F.lit(MINUTE_MS))).alias("__tick")
+    Ticks of a date run from the minute after its earliest payment to the end of the
+    day.  New accounts are counted per minute, and a running sum over the minutes of a
+    date, at most 1,440, gives the count at each tick.
+    """
+    first = accounts.groupBy("local_date", "acc_num").agg(F.min("first_time").alias("first_time"))
+    # A payment exactly on a minute counts from the next one on.
+    tick = tc.floor_to("first_time", MINUTE_MS) + F.lit(MINUTE_MS)
+    minutes = first.groupBy("local_date", tick.alias("tick")).agg(F.count("*").alias("new"))
+    bounds = minutes.groupBy("local_date").agg(F.min("tick").alias("lo"))
+    day_end = tc.floor_to(F.col("lo") - F.lit(1), DAY_MS) + F.lit(DAY_MS)
+    hi = F.least(day_end, F.lit(watermark - watermark % MINUTE_MS))
+    due = bounds.where(F.col("lo") <= hi).select(
+        "local_date", F.explode(F.sequence("lo", hi, F.lit(MINUTE_MS))).alias("tick")
+    )
+    so_far = Window.partitionBy("local_date").orderBy("tick")
+    counted = due.join(minutes, ["local_date", "tick"], "left").select(
+        "local_date",
+        tc.instant(F.col("tick") - F.lit(rules.offset_ms)).alias("tick_ts"),
+        F.sum(F.coalesce("new", F.lit(0))).over(so_far).cast("bigint").alias("n"),
     )
+    return counted.join(written.select("local_date", "tick_ts"), ["local_date", "tick_ts"], "left_anti")
 
 
 # --- de-duplicated payments, current state, ingestion health ---------------------------------------
 
 
-def dedup_payments_job(spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files: int | None = None) -> None:
-    """One row per source payment: the earliest-arriving valid row per jour_no (rows without
-    jour_no once per position).  The earliest row per key is a streaming aggregate, so a
-    copy arriving hours later is still recognised; each batch's changed keys are
-    written under its batch id and the table keeps the earliest row per key."""
-    valid = cdc.valid_payments(cdc.decode_messages(message_stream(spark, source, max_files)))
-    key = F.struct(
-        F.col("jour_no").alias("j"),
-        F.when(F.col("jour_no").isNull(), F.col("partition")).alias("p"),
-        F.when(F.col("jour_no").isNull(), F.col("offset")).alias("o"),
-    )
-    order = F.struct("arrival_ts", "partition", "offset")
-    earliest = valid.groupBy(key.alias("__key")).agg(
-        F.min_by(F.struct(*cdc.VALID_PAYMENT_COLUMNS), order).alias("__row"), F.min(order).alias("__order")
-    )
+DEDUP_SCHEMA = """partition int, offset bigint, arrival_ts timestamp, jour_no bigint, acc_num bigint, fee_num string,
+    dealer_num string, deal_time bigint, event_ts timestamp, local_date date"""
 
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        overwrite_batch(updates.select("__key", "__order", "__row.*"), out_path, batch_id)
 
-    run_to_end(earliest.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+def dedup_payments_job(
+    spark: SparkSession,
+    source: str | DataFrame,
+    out_path: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    trigger: dict | None = None,
+) -> None:
+    """Keep a table with one row per source payment: the earliest-arriving valid row per
+    jour_no, and rows without jour_no once per position.
+
+    Each batch is merged by key, so a copy that arrives days later changes nothing, and
+    an earlier row that arrives later takes the place of the one held.
+    """
+    from paysight.jobs import PAYMENT_KEY_RANGE
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        alone = F.col("jour_no").isNull()
+        rows = cdc.valid_payments(cdc.decode_messages(batch)).select(
+            "*",
+            F.col("jour_no").alias("key"),
+            F.when(alone, F.col("partition")).alias("key_partition"),
+            F.when(alone, F.col("offset")).alias("key_offset"),
+            F.struct(-F.unix_micros("arrival_ts"), -F.col("partition"), -F.col("offset")).alias("__order"),
+        )
+        ranges = F.coalesce(key_range("key", PAYMENT_KEY_RANGE), -1 - key_range("key_offset", PAYMENT_KEY_RANGE))
+        merge_latest(spark, rows, out_path, ["key", "key_partition", "key_offset"], ranges)
+
+    run_stream(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
 def read_dedup_payments(spark: SparkSession, out_path: str) -> DataFrame:
-    rows = spark.read.parquet(out_path)
-    best = rows.groupBy("__key").agg(F.min_by(F.struct(*cdc.VALID_PAYMENT_COLUMNS), "__order").alias("__r"))
-    return best.select("__r.*")
+    return read_keyed_table(spark, out_path, DEDUP_SCHEMA)
 
 
-def payments_upsert_job(spark: SparkSession, source: str, state_path: str, checkpoint: str, max_files: int | None = None) -> None:
+def payments_upsert_job(spark: SparkSession, source: str | DataFrame, state_path: str, checkpoint: str, max_files: int | None = None,
+    trigger: dict | None = None,
+) -> None:
     """Merge each batch of inserts, updates, reads and deletes into the current-state table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -399,11 +468,12 @@ def payments_upsert_job(spark: SparkSession, source: str, state_path: str, check
 
         merge_latest(spark, exports.changes(batch), state_path, ["jour_no"], key_range("jour_no", PAYMENT_KEY_RANGE))
 
-    run_to_end(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint)
+    run_stream(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
 def quarantine_counts_job(
-    spark: SparkSession, source: str, counts_path: str, checkpoint: str, max_files: int | None = None,
+    spark: SparkSession, source: str | DataFrame, counts_path: str, checkpoint: str, max_files: int | None = None,
+    trigger: dict | None = None,
     rules: BoardRules = DEFAULT_RULES,
 ) -> None:
     """Running message, decoded, quarantined and tombstone counts per UTC+8 arrival date."""
@@ -425,7 +495,7 @@ def quarantine_counts_job(
             spark, updates.withColumn("__order", F.struct("messages")), counts_path, ["arrival_date"], F.col("arrival_date")
         )
 
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    run_stream(counts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, trigger)
 
 
 # --- runs over a table folder -----------------------------------------------------------------------
@@ -445,7 +515,7 @@ def stream_cdc_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed payments landed by the ingestion stream."""
     base = run_dir(spark, "stream_cdc_ingest")
     cdc_ingest_job(spark, _source(tables_dir, "cdc_messages"), f"{base}/typed", f"{base}/quarantine", f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/typed").select(*cdc.DECODED_COLUMNS)
+    return read_keyed_table(spark, f"{base}/typed", TYPED_SCHEMA)
 
 
 def stream_raw_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,7 +531,7 @@ def stream_delimited_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed fee events landed by the fee-line stream."""
     base = run_dir(spark, "stream_delimited_ingest")
     fee_ingest_job(spark, _source(tables_dir, "fee_lines"), f"{base}/events", f"{base}/quarantine", f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/events").select(*fl.FEE_EVENT_COLUMNS)
+    return read_keyed_table(spark, f"{base}/events", "line_no bigint, id int, time bigint, fee int, event_ts timestamp")
 
 
 def stream_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -470,15 +540,14 @@ def stream_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = _source(tables_dir, "fee_lines")
     fee_ingest_job(spark, source, f"{base}/events", f"{base}/quarantine", f"{base}/_checkpoint_ingest")
     window_sum_job(spark, source, f"{base}/totals", f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/totals").select("id", "window_start", "window_end", "fee_sum", "events")
+    return read_keyed_table(spark, f"{base}/totals", FEE_WINDOW_SCHEMA)
 
 
 def stream_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fee windows emitted once each, after the watermark closed them."""
     base = run_dir(spark, "stream_closed_windows")
     closed_windows_job(spark, _source(tables_dir, "fee_lines"), f"{base}/closed", f"{base}/_checkpoint")
-    schema = "id int, window_start timestamp, window_end timestamp, fee_sum bigint, events bigint"
-    return spark.read.schema(schema).parquet(f"{base}/closed")
+    return read_keyed_table(spark, f"{base}/closed", FEE_WINDOW_SCHEMA)
 
 
 def stream_segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -515,9 +584,7 @@ def supermarket_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFra
     supermarket_snapshot_job(
         spark, _source(tables_dir, "cdc_messages"), f"{base}/snapshots", f"{base}/_state", f"{base}/_checkpoint"
     )
-    snaps = read_or_none(spark, f"{base}/snapshots")
-    if snaps is None:
-        return spark.createDataFrame([], "local_date date, tick_ts timestamp, n bigint")
+    snaps = read_keyed_table(spark, f"{base}/snapshots", SNAPSHOTS_SCHEMA)
     return snaps.select("local_date", "tick_ts", "n")
 
 
@@ -532,7 +599,7 @@ def stream_payments_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-state payments table kept in step with the stream."""
     base = run_dir(spark, "stream_payments_upsert")
     payments_upsert_job(spark, _source(tables_dir, "cdc_messages"), f"{base}/state", f"{base}/_checkpoint")
-    return exports.current_state(spark.read.parquet(f"{base}/state"))
+    return exports.current_state(read_keyed_table(spark, f"{base}/state", exports.STATE_SCHEMA))
 
 
 def stream_quarantine_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -203,7 +203,7 @@ def test_count_or_timeout_snapshots(spark):
         (4, BASE_ARRIVAL + dt.timedelta(seconds=100), lines[3]),
     ]
     parsed = fl.parse_lines(spark.createDataFrame(rows, FEE_LINE_SCHEMA))
-    snaps = fees.count_or_timeout_snapshots(parsed, fl.fee_events(parsed), size=3, interval_ms=60_000)
+    snaps = fees.count_or_timeout_snapshots(parsed, size=3, interval_ms=60_000)
     got = sorted((r["at_line"], r["cause"], r["running_fee"]) for r in snaps.collect())
     assert got == [(3, "count", 6), (4, "final", 10), (4, "timeout", 10)]
 
