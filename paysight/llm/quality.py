@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysight.llm.words import split_words
+from paysight.llm.words import in_slices, split_words
 from paysight.session import materialize
 
 STATISTICS = (
@@ -185,7 +185,7 @@ def quality_scores(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pa.array(text_statistics(batch.column("body")).ravel())
+            values = pa.array(in_slices(text_statistics, batch.column("body")).ravel())
             each = pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * len(STATISTICS), values)
             yield pa.RecordBatch.from_arrays([batch.column("id"), each], ["id", "statistics"])
 

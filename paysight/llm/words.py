@@ -7,6 +7,7 @@ work on the words themselves is done once per distinct word.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +48,14 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(distinct, index, bounds)
 
 
+def in_slices(work: Callable[[pa.Array], np.ndarray], texts: pa.Array, most: int = 4 << 20) -> np.ndarray:
+    """``work``'s rows for all texts, computed for about ``most`` bytes at a time to bound its memory."""
+    if len(texts) < 2 or pc.sum(pc.binary_length(texts)).as_py() <= most:
+        return work(texts)
+    half = len(texts) // 2
+    return np.concatenate([in_slices(work, part, most) for part in (texts[:half], texts[half:])])
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly; different values stay different."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
