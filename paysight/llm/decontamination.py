@@ -29,7 +29,7 @@ from paysight.session import materialize
 #: Passages are two blocks of words long and start at every block.
 BLOCK_WORDS = 16
 #: Blocks that are looked at together, which bounds a task's memory.
-SLICE = 8192
+SLICE = 4096
 MARKS = ".,;:!?\"'()[]*#$%&|"
 
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysight.llm.words import mix64, split_words
+from paysight.llm.words import in_slices, mix64, split_words
 from paysight.session import materialize
 
 #: Most labelled texts of either class that the machine learns from.
@@ -224,7 +224,7 @@ def toxicity_scores(
 
     def strength(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = text_strength(batch.column("body"), shared.value, offset)
+            x = in_slices(lambda texts: text_strength(texts, shared.value, offset), batch.column("body"))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(x[:, 0]), pa.array(x[:, 1])], ["id", "most", "sum"])
 
     known = sample.select(F.col("toxic").alias("id"), "body").mapInArrow(strength, "id boolean, most double, sum double").collect()
