@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paysight.llm.decontamination import contaminated_documents
 from paysight.llm.exact_dedup import exact_duplicates
 from paysight.llm.mixing import mix_plan
+from paysight.llm.pseudonyms import pseudonymized
 from paysight.llm.quality import quality_scores
 from paysight.llm.repeated_passages import remove_repeated_passages
 from paysight.llm.similar_documents import similar_documents
@@ -89,3 +90,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold items of the benchmark."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
     return contaminated_documents(read_documents(spark, tables_dir), benchmark)
+
+
+def private_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with pseudonyms for its card numbers, machine addresses and dates.
+
+    The secret key comes from ``PSEUDONYM_KEY``; without it a fixed one serves for trials.
+    """
+    return pseudonymized(read_documents(spark, tables_dir), os.environ.get("PSEUDONYM_KEY", "trial"))
