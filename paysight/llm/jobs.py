@@ -93,7 +93,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def private_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with pseudonyms for its card numbers, machine addresses and dates.
+    """Every document with pseudonyms for its mail addresses, numbers of persons and machines, dates and secrets.
 
     The secret key comes from ``PSEUDONYM_KEY``; without it a fixed one serves for trials.
     """
