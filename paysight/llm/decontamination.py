@@ -3,10 +3,11 @@
 1. Every text becomes a row of term numbers over the benchmark's vocabulary, so the
    texts are split once.
 2. Passages of the corpus, weighted by TF-IDF, give a latent semantic space by a
-   randomised singular value decomposition: one pass multiplies the passage matrix
-   with a random block and its transpose, partition by partition, and the driver
-   factors sums whose size depends on the vocabulary alone.  The benchmark's items
-   count as much as the corpus, so the space holds what tells them apart.
+   randomised singular value decomposition: one pass adds every passage, with a random
+   sign, to a random column of a sketch, partition by partition, and the driver
+   factors the sketches' sum, whose size depends on the vocabulary alone.  The
+   benchmark's items count as much as the corpus, so the space holds what tells them
+   apart.
 3. Overlapping passages of all documents are compared with all items in that space.
 4. Close pairs are read word by word: the longest common subsequence must cover most
    of the item, and most of its answer, the item's most telling words, must be there.
@@ -21,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,12 +104,18 @@ def _blocks(batch: pa.RecordBatch, words: int) -> Iterator[tuple[np.ndarray, np.
         yield tuple(map(np.concatenate, (terms, block, doc, first)))
 
 
-def _sum_by(keys: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """Sums of rows with equal keys; ``keys`` rise."""
-    out = np.zeros((n, values.shape[1]), np.float32)
-    if len(keys):
-        first = np.flatnonzero(np.diff(keys, prepend=-1) != 0)
-        out[keys[first]] = np.add.reduceat(values, first, axis=0)
+def _sums(table: np.ndarray, terms: np.ndarray, block: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` blocks, the sum of its terms' rows in ``table``; ``block`` rises."""
+    size = np.bincount(block, minlength=n)
+    order = np.argsort(-size, kind="stable")
+    first, longest = (np.cumsum(size) - size)[order], size[order]
+    total = np.zeros((n, table.shape[1]), np.float32)
+    # The i-th terms of all blocks that have so many are added at once.
+    for i in range(longest[0] if n else 0):
+        some = np.searchsorted(-longest, -i)
+        total[:some] += table[terms[first[:some] + i]]
+    out = np.empty_like(total)
+    out[order] = total
     return out
 
 
@@ -129,16 +137,16 @@ def latent_space(coded: DataFrame, items: Items, dimensions: int) -> Space:
         found[term] = n
     weight = np.log((1 + found[0]) / (1 + found)).astype(np.float32) + 0.1
     weight[0] = 0
-    width = min(dimensions + 16, size)
-    probe = np.random.default_rng(3).choice(np.float32([-1, 1]), (size, width)) * weight[:, None]
+    width = dimensions + 16
 
-    def product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, width), np.float32)
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(TaskContext.get().partitionId())
+        total = np.zeros(size * width, np.float32)
         for batch in batches:
             for terms, block, doc, _ in _blocks(batch, 2 * BLOCK_WORDS):
-                passages = _sum_by(block, probe[terms], len(doc))
-                order = np.argsort(terms, kind="stable")
-                total += _sum_by(terms[order].astype(np.int64), passages[block[order]], size)
+                column, sign = random.integers(0, width, len(doc)), random.choice([-1.0, 1.0], len(doc))
+                total += np.bincount(terms.astype(np.int64) * width + column[block], sign[block], len(total))
+        total = total.reshape(size, width)
         for part in range(0, size, 256):
             rows = total[part : part + 256]
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([rows.tobytes()], pa.binary())], ["part", "sums"])
@@ -148,7 +156,7 @@ def latent_space(coded: DataFrame, items: Items, dimensions: int) -> Space:
         return pa.table({"part": table.column("part")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
     schema = "part long, sums binary"
-    parts = coded.mapInArrow(product, schema).groupBy("part").applyInArrow(add, schema).orderBy("part").collect()
+    parts = coded.mapInArrow(sketch, schema).groupBy("part").applyInArrow(add, schema).orderBy("part").collect()
     corpus = np.frombuffer(b"".join(bytes(p.sums) for p in parts), np.float32).reshape(-1, width)
     corpus = corpus * weight[:, None] if len(corpus) else np.zeros((size, width), np.float32)
 
@@ -156,14 +164,9 @@ def latent_space(coded: DataFrame, items: Items, dimensions: int) -> Space:
     for row, terms in zip(counts, items.terms):
         np.add.at(row, terms, 1)
     counts *= weight
-    own = counts.T @ (counts @ (probe / np.maximum(weight, 1e-9)[:, None]))
-    both = corpus + own * (np.linalg.norm(corpus) / max(np.linalg.norm(own), 1e-9) or 1.0)
-    # The product's range and its image under the random block give the leading singular vectors.
-    signs = probe / np.maximum(weight, 1e-9)[:, None]
-    values, vectors = np.linalg.eigh((signs.T @ both + both.T @ signs).astype(np.float64) / 2)
-    good = values > values.max() * 1e-6
-    left, _, _ = np.linalg.svd(both @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)
-    basis = left[:, :dimensions].astype(np.float32)
+    own = counts.T @ np.random.default_rng(3).choice(np.float32([-1, 1]), (len(counts), width))
+    both = np.hstack([m / max(np.linalg.norm(m), 1e-9) for m in (corpus, own)])
+    basis = np.linalg.svd(both, full_matrices=False)[0][:, :dimensions]
     latent = counts @ basis
     return Space(weight[:, None] * basis, latent / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None], weight)
 
@@ -222,7 +225,7 @@ def contaminated_documents(
         for batch in batches:
             texts, found = list(_rows(batch)), {}
             for terms, block, doc, first in _blocks(batch, BLOCK_WORDS):
-                half = _sum_by(block, space.terms[terms], len(doc))
+                half = _sums(space.terms, terms, block, len(doc))
                 whole = half.copy()
                 whole[:-1][doc[1:] == doc[:-1]] += half[1:][doc[1:] == doc[:-1]]
                 whole /= np.maximum(np.linalg.norm(whole, axis=1), 1e-9)[:, None]
