@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from paysight.llm.words import sliced
+
 MAGIC = b"DAC1"
 #: Bytes of bitmap that one entry of the directory covers.
 BLOCK = 64
@@ -172,7 +174,7 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seq, before = TaskContext.get().partitionId(), 0, 0
         words = word_ids(tokenizer.value)
-        for batch in batches:
+        for batch in (part for whole in batches for part in sliced(whole, "body")):
             ids, bounds = words.of(batch.column("body"))
             ids = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))

@@ -7,7 +7,7 @@ work on the words themselves is done once per distinct word.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -56,6 +56,16 @@ def in_slices(work: Callable[[pa.Array], np.ndarray], texts: pa.Array, most: int
     return np.concatenate([in_slices(work, part, most) for part in (texts[:half], texts[half:])])
 
 
+def sliced(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of whole rows with at most ``most`` bytes in ``column``, or a single row with more."""
+    ends, first = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(), dtype=np.int64), 0
+    while first < batch.num_rows:
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly; different values stay different."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

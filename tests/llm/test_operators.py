@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -26,6 +27,7 @@ from paysight.llm.similar_documents import similar_documents
 from paysight.llm.token_counts import token_counts
 from paysight.llm.token_files import Codes, pack, read_token_files, write_token_files
 from paysight.llm.toxicity import toxicity_scores
+from paysight.llm.words import sliced
 
 # Extra columns carry names that the operators use inside.
 SCHEMA = "doc_id long, text string, source string, id long, body string, size string, label int, digest string"
@@ -191,3 +193,11 @@ def test_classifiers_on_held_out_documents(spark, empty):
         alone = score(docs, labels.limit(0)).collect()
         assert len(alone) == 302 and all(0 <= r.score <= 1 for r in alone)
         assert score(empty, labels).count() == 0
+
+
+def test_slices_hold_every_row_in_order():
+    texts = ["ab", "", "x" * 50, "é", "cde", "", "f" * 9]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["body"])
+    parts = [part.column("body").to_pylist() for part in sliced(batch, "body", most=10)]
+    assert parts == [["ab", ""], ["x" * 50], ["é", "cde", ""], ["f" * 9]]
+    assert not list(sliced(batch.slice(0, 0), "body"))
