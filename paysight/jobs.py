@@ -309,7 +309,7 @@ def board_feed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted payments a three-second watermark would drop."""
-    return history.late_rows(_valid(spark, tables_dir))
+    return history.late_rows(_valid_once(spark, tables_dir))
 
 
 def late_impact(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,15 +45,6 @@ def segment_window_end(rules: BoardRules = DEFAULT_RULES) -> Column:
     return expr
 
 
-def segment_window_start(rules: BoardRules = DEFAULT_RULES) -> Column:
-    day_start = tc.floor_to("deal_time", DAY_MS)
-    expr = None
-    for s in rules.segments:
-        cond = F.col("segment") == F.lit(s.name)
-        expr = F.when(cond, day_start + F.lit(s.start_ms)) if expr is None else expr.when(cond, day_start + F.lit(s.start_ms))
-    return expr
-
-
 def route(valid: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame:
     """Valid payments with ``channel`` and ``segment`` columns added."""
     return valid.withColumn("channel", channel(rules)).withColumn("segment", segment(rules))

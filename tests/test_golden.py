@@ -236,3 +236,35 @@ def test_periodic_snapshots_reach_the_final_count(spark, golden):
     }
     exact = {(r["local_date"], r["segment"]): r["n"] for r in counts.segment_counts(valid).collect()}
     assert final == exact
+
+
+def test_golden_meal_windows(golden):
+    rows = counts.meal_windows(cdc.valid_payments(cdc.decode_messages(golden))).withColumn(
+        "start", F.date_format("window_start", "dd HH:mm")
+    ).withColumn("end", F.date_format("window_end", "dd HH:mm"))
+    got = sorted((r["segment"], r["start"], r["end"], r["payments"], r["accounts"]) for r in rows.collect())
+    assert got == [
+        ("breakfast", "16 22:00", "17 01:00", 3, 2),
+        ("breakfast", "17 22:00", "18 01:00", 1, 1),
+        ("dinner", "17 08:00", "17 11:00", 1, 1),
+        ("lunch", "17 03:00", "17 05:00", 1, 1),
+    ]
+
+
+def test_golden_last_canteen_time(golden):
+    valid = cdc.valid_payments(cdc.decode_messages(golden))
+    rows = history.board_history(valid, with_last_canteen_time=True).collect()
+    times = {seq: time for seq, time, *_ in GOLDEN}
+    latest = {1: None, 3: 3, 4: 3, 5: 5, 6: 6, 8: 8, 13: 13, 14: 13, 15: None, 16: 16}
+    assert {r["offset"] + 1: r["last_canteen_time"] for r in rows} == {s: times.get(n) for s, n in latest.items()}
+
+
+def test_inserts_copies_and_typed_codes(spark):
+    odd = GOOD.replace('"FeeNum":"50"', '"FeeNum":"050"').replace('"RecFlag":"1"', '"RecFlag":"x"')
+    raw = messages_df(spark, [GOOD, odd, GOOD.replace('"op":"c"', '"op":"C"'), GOOD.replace('"op":"c"', '"op":"u"')])
+    twice = raw.unionByName(raw)
+    rows = cdc.decode_messages(twice)
+    assert sorted(r["offset"] for r in cdc.inserts(rows).collect()) == [0, 0, 1, 1]
+    assert sorted(r["offset"] for r in cdc.dedup_positions(twice).collect()) == [0, 1, 2, 3]
+    typed = cdc.typed_payments(rows).orderBy("offset").collect()
+    assert [(r["fee_num"], r["dealer_num"], r["rec_flag"]) for r in typed] == [(50, 1007, 1), (50, 1007, None)]
