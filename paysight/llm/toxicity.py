@@ -8,10 +8,11 @@ linear, and because the kernel is a product over subsequences, the trained machi
 folds into one table of subsequence weights: scoring a string costs the same
 however many landmarks there are.
 
-Labels belong to texts, strings are learned from them: those that stand in many
-different surroundings in toxic texts and in no clean one against others.  A text
-is as toxic as its strings; a logistic curve over the strongest string and the sum
-of all positive ones gives the score.
+Labels belong to texts, strings are learned from them: those that are much likelier
+in toxic than in clean texts, counted by their different surroundings.  Each string is
+judged by its own counts, so a rare language's insults are learned beside common ones.
+A text is as toxic as its strings; a logistic curve over the strongest string, the sum
+of all strong ones and the sum expected in a clean text of its length gives the score.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysight.llm.words import in_slices, mix64, split_words
@@ -28,7 +29,10 @@ from paysight.session import materialize
 
 #: Most labelled texts of either class that the machine learns from.
 TEXTS_PER_CLASS = 4000
-TOXIC_STRINGS, CLEAN_STRINGS, LANDMARKS = 400, 2000, 100
+CLEAN_STRINGS, LANDMARKS = 2000, 200
+#: A toxic string is at least so many times likelier in toxic texts, and its counts are
+#: exp(EVIDENCE) times likelier than they would be if it were as common in clean ones.
+LIKELIER, EVIDENCE = 4, 8
 #: Rounds that add the clean strings scored worst, and how many strings each adds.
 HARD_ROUNDS, HARD_STRINGS = 3, 1000
 SPAN, DECAY, SYMBOLS = 8, 0.5, 64
@@ -67,9 +71,10 @@ class Strings:
             i = self.first[k]
             yield i, (c[i] * SYMBOLS + c[i + j]) * SYMBOLS + c[i + k], DECAY ** (k - 2)
 
-    def scores(self, table: np.ndarray) -> np.ndarray:
+    def scores(self, table: np.ndarray, subsequences: list | None = None) -> np.ndarray:
+        """Every string's score; ``subsequences`` may be listed once for many tables."""
         total = np.zeros(len(self.codes))
-        for i, found, weight in self.subsequences():
+        for i, found, weight in subsequences or self.subsequences():
             total[i] += weight * table[found]
         return self._each(total) / self.norm
 
@@ -97,14 +102,15 @@ def train_strings(toxic: list[str], clean: list[str], landmarks: int = LANDMARKS
             more.append(s[:at] + random.choice(list("abcdefghijklmnopqrstuvwxyz*.-")) + s[at:])
         return strings + more
 
-    chosen = toxic[: landmarks * 2 // 3]
+    # Evenly over all toxic strings: in alphabetical order every stem keeps some.
+    chosen = sorted(toxic)[:: -(-len(toxic) // (landmarks * 2 // 3))]
     chosen += clean[: landmarks - len(chosen)]
     strings = Strings(disguised(toxic) + disguised(clean))
     y = np.concatenate([np.ones(3 * len(toxic)), -np.ones(3 * len(clean))])
     one = Strings(chosen)
     unit = np.eye(len(chosen))
-    tables = (one.table(row) for row in unit)
-    kernels = [(strings.scores(t), one.scores(t)) for t in tables]
+    tables, listed = (one.table(row) for row in unit), list(strings.subsequences())
+    kernels = [(strings.scores(t, listed), one.scores(t)) for t in tables]
     values, vectors = np.linalg.eigh(np.array([k for _, k in kernels]))
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
     z = np.column_stack([np.array([k for k, _ in kernels]).T @ root, np.ones(len(y))])
@@ -122,7 +128,7 @@ def train_strings(toxic: list[str], clean: list[str], landmarks: int = LANDMARKS
 
 
 def text_strength(texts: pa.Array, table: np.ndarray, offset: float) -> np.ndarray:
-    """Two numbers for every text: its strongest string, and the logarithm of all positive strings' sum."""
+    """Three numbers for every text: its strongest string, the sum of its strong strings, each at most 1, and its words."""
     words = split_words(texts, lower=True)
     each = Strings(words.distinct).scores(table) + offset if words.distinct else np.zeros(0)
     n = np.diff(words.bounds)
@@ -130,8 +136,18 @@ def text_strength(texts: pa.Array, table: np.ndarray, offset: float) -> np.ndarr
     most = np.full(len(n), -1.0)
     if len(values):
         most[n > 0] = np.maximum(np.maximum.reduceat(values, words.bounds[:-1][n > 0]), -1.0)
-    so_far = np.concatenate([[0.0], np.cumsum(np.maximum(values, 0))])
-    return np.column_stack([np.minimum(most, 2.0), np.log1p(np.maximum(np.diff(so_far[words.bounds]), 0))])
+    so_far = np.concatenate([[0.0], np.cumsum(np.clip(2 * values - 1, 0, 1))])
+    return np.column_stack([np.minimum(most, 2.0), np.maximum(np.diff(so_far[words.bounds]), 0), n])
+
+
+def _evidence(all_bad: int, all_good: int) -> Column:
+    """How much better a word's own share of toxic surroundings explains its counts than the share of all words does."""
+    total = F.col("bad") + F.col("good")
+    parts = [
+        F.when(F.col(own) > 0, F.col(own) * F.log(F.col(own) * (all_bad + all_good) / (total * max(1, every)))).otherwise(0.0)
+        for own, every in (("bad", all_bad), ("good", all_good))
+    ]
+    return parts[0] + parts[1]
 
 
 def _highest(words: DataFrame, table: np.ndarray) -> list[str]:
@@ -208,10 +224,10 @@ def toxicity_scores(
         F.sum(F.col("bad").cast("int")).alias("bad"), F.sum((~F.col("only_bad")).cast("int")).alias("good")
     ).where(F.length("word").between(3, 40))
     words = materialize(words)
-    toxic = words.where((F.col("good") == 0) & (F.col("bad") > 1)).orderBy(F.desc("bad"), "word").limit(TOXIC_STRINGS).collect()
-    # Strings much rarer than the most common insult are mostly chance.
-    toxic = [row.word for row in toxic if row.bad >= max(toxic[0].bad / 20, min(5, toxic[0].bad / 2))]
-    harmless = words.where("good > 0").select("word")
+    all_bad, all_good = (n or 0 for n in words.agg(F.sum("bad"), F.sum("good")).first())
+    likelier = F.col("bad") * all_good >= LIKELIER * F.col("good") * all_bad
+    toxic = [row.word for row in words.where(likelier & (_evidence(all_bad, all_good) >= EVIDENCE)).orderBy("word").collect()]
+    harmless = words.where((F.col("good") > 0) & ~likelier).select("word")
     clean = [row.word for row in harmless.orderBy(F.xxhash64("word"), "word").limit(CLEAN_STRINGS).collect()]
     share = marked.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     table, offset = np.zeros(SYMBOLS**3, np.float32), 0.0
@@ -225,17 +241,21 @@ def toxicity_scores(
     def strength(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = in_slices(lambda texts: text_strength(texts, shared.value, offset), batch.column("body"))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(x[:, 0]), pa.array(x[:, 1])], ["id", "most", "sum"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, x.T.copy())], ["id", "most", "sum", "words"])
 
-    known = sample.select(F.col("toxic").alias("id"), "body").mapInArrow(strength, "id boolean, most double, sum double").collect()
-    y = np.array([row[0] for row in known], float)
+    numbers = "most double, sum double, words double"
+    known = sample.select(F.col("toxic").alias("id"), "body").mapInArrow(strength, f"id boolean, {numbers}").collect()
+    y, x = np.array([row[0] for row in known], float), np.array([row[1:] for row in known]).reshape(-1, 3)
+    # What a clean text's strong strings add up to for each of its words.
+    usual = float(x[y == 0, 1].sum() / max(1.0, x[y == 0, 2].sum()))
     if 0 < y.sum() < len(y):
-        curve = _curve(np.array([row[1:] for row in known]), y)
+        curve = _curve(np.column_stack([x[:, 0], np.log1p(x[:, 1]), np.log1p(usual * x[:, 2])]), y)
     else:
-        curve = np.array([0.0, 0.0, np.log((share + 1e-9) / (1 - share + 1e-9))])
+        curve = np.array([0.0, 0.0, 0.0, np.log((share + 1e-9) / (1 - share + 1e-9))])
 
-    scored = rows.mapInArrow(strength, f"id {key}, most double, sum double")
-    score = 1 / (1 + F.exp(-(F.lit(float(curve[0])) * F.col("most") + F.lit(float(curve[1])) * F.col("sum") + F.lit(float(curve[2])))))
+    scored = rows.mapInArrow(strength, f"id {key}, {numbers}")
+    terms = [F.col("most"), F.log1p("sum"), F.log1p(usual * F.col("words")), F.lit(1.0)]
+    score = 1 / (1 + F.exp(-sum(float(weight) * term for weight, term in zip(curve, terms))))
     return scored.select(F.col("id").alias(id_col), score.alias("score")).select(
         id_col,
         F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"),
