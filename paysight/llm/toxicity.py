@@ -11,6 +11,8 @@ however many landmarks there are.
 Labels belong to texts, strings are learned from them: those that are much likelier
 in toxic than in clean texts, counted by their different surroundings.  Each string is
 judged by its own counts, so a rare language's insults are learned beside common ones.
+Equal strings are alike beyond their subsequences: a learned insult always counts as
+strong, and a word known from clean texts never does, however close it is to an insult.
 A text is as toxic as its strings; a logistic curve over the strongest string, the sum
 of all strong ones and the sum expected in a clean text of its length gives the score.
 """
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +47,7 @@ def _symbols() -> np.ndarray:
     table = 37 + np.arange(256) % (SYMBOLS - 37)
     for i, c in enumerate("abcdefghijklmnopqrstuvwxyz0123456789"):
         table[ord(c)] = table[ord(c.upper())] = 1 + i
+    table[0] = 0  # where a string begins
     return table.astype(np.int32)
 
 
@@ -51,7 +55,7 @@ class Strings:
     """The subsequences of many strings, laid out so that one weight table scores them all."""
 
     def __init__(self, strings: list[str]):
-        raw = [s.encode() for s in strings]
+        raw = [b"\0" + s.encode() for s in strings]
         size = np.fromiter(map(len, raw), np.int64, len(raw))
         self.codes = _symbols()[np.frombuffer(b"".join(raw), np.uint8)]
         self.starts, self.size = np.cumsum(size) - size, size
@@ -127,10 +131,17 @@ def train_strings(toxic: list[str], clean: list[str], landmarks: int = LANDMARKS
     return one.table(root @ w[:-1]).astype(np.float32), float(w[-1])
 
 
-def text_strength(texts: pa.Array, table: np.ndarray, offset: float) -> np.ndarray:
-    """Three numbers for every text: its strongest string, the sum of its strong strings, each at most 1, and its words."""
+def text_strength(texts: pa.Array, table: np.ndarray, offset: float, toxic: list[str], clean: list[str]) -> np.ndarray:
+    """Three numbers for every text: its strongest string, the sum of its strong strings, each at most 1, and its words.
+
+    Strings listed in ``toxic`` score at least 1, those in ``clean`` at most 0.
+    """
     words = split_words(texts, lower=True)
     each = Strings(words.distinct).scores(table) + offset if words.distinct else np.zeros(0)
+    distinct = pa.array(words.distinct, pa.string())
+    for known, limit, value in ((toxic, np.maximum, 1.0), (clean, np.minimum, 0.0)):
+        at = pc.is_in(distinct, pa.array(known, pa.string())).to_numpy(zero_copy_only=False)
+        each[at] = limit(each[at], value)
     n = np.diff(words.bounds)
     values = each[words.index]
     most = np.full(len(n), -1.0)
@@ -150,8 +161,8 @@ def _evidence(all_bad: int, all_good: int) -> Column:
     return parts[0] + parts[1]
 
 
-def _highest(words: DataFrame, table: np.ndarray) -> list[str]:
-    """The words that a subsequence table scores highest."""
+def _scored(words: DataFrame, table: np.ndarray) -> DataFrame:
+    """The words with the scores that a subsequence table gives them."""
     shared = words.sparkSession.sparkContext.broadcast(table)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,8 +171,7 @@ def _highest(words: DataFrame, table: np.ndarray) -> list[str]:
                 scores = Strings(batch.column("word").to_pylist()).scores(shared.value)
                 yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(scores)], ["word", "score"])
 
-    scored = words.mapInArrow(score, "word string, score double")
-    return [row.word for row in scored.orderBy(F.desc("score"), "word").limit(HARD_STRINGS).collect()]
+    return words.select("word").mapInArrow(score, "word string, score double")
 
 
 def _curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -222,25 +232,28 @@ def toxicity_scores(
     counted = pairs.agg(F.max("toxic").alias("bad"), F.min("toxic").alias("only_bad")).groupBy("word")
     words = counted.agg(
         F.sum(F.col("bad").cast("int")).alias("bad"), F.sum((~F.col("only_bad")).cast("int")).alias("good")
-    ).where(F.length("word").between(3, 40))
+    ).where(F.length("word").between(1, 40))
     words = materialize(words)
     all_bad, all_good = (n or 0 for n in words.agg(F.sum("bad"), F.sum("good")).first())
     likelier = F.col("bad") * all_good >= LIKELIER * F.col("good") * all_bad
     toxic = [row.word for row in words.where(likelier & (_evidence(all_bad, all_good) >= EVIDENCE)).orderBy("word").collect()]
-    harmless = words.where((F.col("good") > 0) & ~likelier).select("word")
+    harmless = words.where((F.col("good") > 0) & ~likelier)
     clean = [row.word for row in harmless.orderBy(F.xxhash64("word"), "word").limit(CLEAN_STRINGS).collect()]
     share = marked.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    table, offset = np.zeros(SYMBOLS**3, np.float32), 0.0
+    table, offset, spared = np.zeros(SYMBOLS**3, np.float32), 0.0, []
     if toxic and clean:
         table, offset = train_strings(toxic, clean)
         for _ in range(HARD_ROUNDS):
-            clean = list(dict.fromkeys(clean + _highest(harmless, table)))
+            hardest = _scored(harmless, table).orderBy(F.desc("score"), "word").limit(HARD_STRINGS).collect()
+            clean = list(dict.fromkeys(clean + [row.word for row in hardest]))
             table, offset = train_strings(toxic, clean)
+        # A single use in a clean text may be chance.
+        spared = [row.word for row in _scored(harmless.where("good > 1"), table).where(F.col("score") > -offset).collect()]
     shared = spark.sparkContext.broadcast(table)
 
     def strength(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = in_slices(lambda texts: text_strength(texts, shared.value, offset), batch.column("body"))
+            x = in_slices(lambda texts: text_strength(texts, shared.value, offset, toxic, spared), batch.column("body"))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, x.T.copy())], ["id", "most", "sum", "words"])
 
     numbers = "most double, sum double, words double"

@@ -195,6 +195,21 @@ def test_classifiers_on_held_out_documents(spark, empty):
         assert score(empty, labels).count() == 0
 
 
+def test_rare_insults_are_learned_beside_common_ones(spark):
+    # Texts, languages and insults are made up for the test: "gronk" is common, "vitzpaf" rare.
+    rows = []
+    for i in range(1600):
+        text = words(40, 2000 + i).split()
+        insult = "vitzpaf" if i % 100 == 1 else "gronk" if i % 4 == 0 else None
+        text[5:5] = [str(i), insult] if insult else [str(i)]
+        rows.append((i, " ".join(text), int(insult is not None), insult))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, insult string")
+    found = toxicity_scores(table, table.select("doc_id", "toxic"), held_out="doc_id % 400 >= 300").where("held_out")
+    right = Counter((r.insult, r.predicted == r.toxic) for r in found.join(table, "doc_id").collect())
+    assert right["vitzpaf", True] == 4 and not right["vitzpaf", False]
+    assert right["gronk", True] == 100 and right[None, False] <= 3
+
+
 def test_slices_hold_every_row_in_order():
     texts = ["ab", "", "x" * 50, "é", "cde", "", "f" * 9]
     batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["body"])
