@@ -20,6 +20,22 @@ from paysight.session import run_dir
 from paysight.sources.tables import table_path
 
 
+#: The column that tells rows apart inside a stage; ids may be null or repeat.
+ROW = "row_key"
+
+
+def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key of each row's own, written once so that every reader sees the same keys."""
+    keyed, path = docs.withColumn(ROW, F.monotonically_increasing_id()), run_dir(spark, "keyed-documents")
+    keyed.write.parquet(path)
+    return spark.read.schema(keyed.schema).parquet(path)
+
+
+def _rows(keyed: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """The documents whose row is (``left_semi``) or is not (``left_anti``) among ``found``."""
+    return keyed.join(found.select(ROW), ROW, how).drop(ROW)
+
+
 def _with_ids(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """The documents whose id is (``left_semi``) or is not (``left_anti``) among ``found``."""
     found = found.select(F.col("doc_id").alias("found_id"))
@@ -28,8 +44,10 @@ def _with_ids(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scores = quality_scores(docs, jobs.read_labels(spark, tables_dir))
-    return _with_ids(docs, scores.where("predicted = 0"), "left_anti")
+    keyed = _with_keys(spark, docs)
+    labels = keyed.select(ROW, "doc_id").join(jobs.read_labels(spark, tables_dir), "doc_id").select(ROW, "quality")
+    scores = quality_scores(keyed, labels, id_col=ROW)
+    return _rows(keyed, scores.where("predicted = 0"), "left_anti")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,7 +59,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return _with_ids(docs, contaminated_documents(docs, benchmark), "left_anti")
+    keyed = _with_keys(spark, docs)
+    return _rows(keyed, contaminated_documents(keyed, benchmark, id_col=ROW), "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
