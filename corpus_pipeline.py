@@ -36,12 +36,6 @@ def _rows(keyed: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return keyed.join(found.select(ROW), ROW, how).drop(ROW)
 
 
-def _with_ids(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """The documents whose id is (``left_semi``) or is not (``left_anti``) among ``found``."""
-    found = found.select(F.col("doc_id").alias("found_id"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), how)
-
-
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     keyed = _with_keys(spark, docs)
@@ -51,9 +45,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of similar ones."""
-    groups = similar_documents(docs, words=5, percent=80)
-    return _with_ids(docs, groups.where("doc_id <> component_id"), "left_anti")
+    """Keep one row of every group of similar documents: the one with the smallest id, nulls last."""
+    keyed = _with_keys(spark, docs)
+    groups = similar_documents(keyed, words=5, percent=80, id_col=ROW).join(keyed.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    return _rows(keyed, groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}"), "left_semi")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -34,3 +34,9 @@ def test_decontamination_drops_single_rows(spark, tmp_path):
     leak = f"{words(30, 2)} {item} {words(30, 3)}"
     rows = [(None, clean), (None, leak), (7, clean), (7, leak), (8, words(50, 4))]
     assert kept(corpus_pipeline.without_benchmark, spark, rows, tmp_path) == Counter([rows[0], rows[2], rows[4]])
+
+
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    same, other = words(80, 5), words(80, 6)
+    rows = [(4, same), (3, same), (3, same), (None, same), (3, other), (None, words(80, 7)), (None, words(80, 7))]
+    assert kept(corpus_pipeline.one_of_each_group, spark, rows, tmp_path) == Counter([rows[1], rows[4], rows[5]])
