@@ -37,9 +37,11 @@ def _rows(keyed: DataFrame, found: DataFrame, how: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; without labels of any document all stay."""
     keyed = _with_keys(spark, docs)
     labels = keyed.select(ROW, "doc_id").join(jobs.read_labels(spark, tables_dir), "doc_id").select(ROW, "quality")
+    if labels.where("quality is not null").isEmpty():
+        return docs
     scores = quality_scores(keyed, labels, id_col=ROW)
     return _rows(keyed, scores.where("predicted = 0"), "left_anti")
 

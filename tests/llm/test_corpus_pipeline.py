@@ -40,3 +40,9 @@ def test_one_row_of_each_group_stays(spark, tmp_path):
     same, other = words(80, 5), words(80, 6)
     rows = [(4, same), (3, same), (3, same), (None, same), (3, other), (None, words(80, 7)), (None, words(80, 7))]
     assert kept(corpus_pipeline.one_of_each_group, spark, rows, tmp_path) == Counter([rows[1], rows[4], rows[5]])
+
+
+def test_all_documents_stay_without_labels(spark, tmp_path):
+    spark.createDataFrame([(99, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = [(1, words(50, 8)), (2, words(50, 9))]
+    assert kept(corpus_pipeline.good_documents, spark, rows, tmp_path) == Counter(rows)
