@@ -19,7 +19,7 @@ from paysight.functions import render
 from paysight.functions import timecols as tc
 from paysight.operators.merge import key_range, merge_latest, read_keyed_table
 from paysight.plans import counts, documents, exports, fees, history, reports, routing
-from paysight.session import materialize, run_dir
+from paysight.session import materialize, run_dir, staged
 from paysight.sources import cdc
 from paysight.sources import fee_lines as fl
 from paysight.sources.tables import read_table, spread
@@ -269,8 +269,8 @@ def dealer_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _valid_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid payments written once to the checkpoint folder, for plans that read them twice."""
-    return materialize(_valid(spark, tables_dir))
+    """Valid payments written once as a table, for plans that read them twice."""
+    return staged(_valid(spark, tables_dir), "valid-payments")
 
 
 def running_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,7 +309,7 @@ def board_feed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted payments a three-second watermark would drop."""
-    return history.late_rows(_valid_once(spark, tables_dir))
+    return history.late_rows(_valid(spark, tables_dir))
 
 
 def late_impact(spark: SparkSession, tables_dir: str) -> DataFrame:

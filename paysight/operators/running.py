@@ -10,12 +10,13 @@ and computes:
 1. the running value inside each (group, chunk), in parallel;
 2. one total per (group, chunk), a table that grows with the number of chunks
    (a time span), not with the rows;
-3. the running total of earlier chunks per group, over that small table;
+3. the running total of earlier chunks per group, over this small table;
 
-then combines 1 and 3.  ``sum``, ``max`` and ``min`` are associative, so the
-result equals the single-window value exactly.  The big rows are shuffled once,
-by (group, chunk); a chunk holds what arrives in one time slice, bounded by the
-ingest rate rather than by the table size.
+then adds 3 to 1.  ``sum``, ``max`` and ``min`` are associative, so the result equals
+the single-window value exactly.  The input is read once and shuffled once, by (group,
+chunk): steps 1 and 2 are fed by the same shuffle, and the totals join the rows where
+they are.  A chunk holds what arrives in one time slice, bounded by the ingest rate
+rather than by the table size.
 """
 
 from __future__ import annotations
@@ -52,35 +53,33 @@ def running_aggregate(
     its ties (rows equal in all ``order`` columns); ``inclusive=False`` covers
     the rows strictly before, and needs ``order`` to be unique within a group.
     Running sums over no rows are 0; max and min over no rows are null.
-    """
-    by = list(by)
-    order = list(order)
-    keys = [*by, "__chunk"]
-    base = df.withColumn("__chunk", chunk)
-    for name, (_, col) in aggs.items():
-        base = base.withColumn(f"__val_{name}", F.col(col) if isinstance(col, str) else col)
 
-    local_w = Window.partitionBy(*keys).orderBy(*order)
+    Give ``df`` only the columns that the result is read for: where Spark can leave some
+    out of the rows, it shuffles the totals' input on its own.
+    """
+    # As a struct, equal keys meet even where they are null.
+    base = df.withColumn("__key", F.struct(*by, chunk.alias("chunk"))).repartition("__key")
+    local_w = Window.partitionBy("__key").orderBy(*order)
     local_w = (
         local_w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         if inclusive
         else local_w.rowsBetween(Window.unboundedPreceding, -1)
     )
-    local = base.select(
-        "*",
-        *[_AGG[fn](f"__val_{name}").over(local_w).alias(f"__loc_{name}") for name, (fn, _) in aggs.items()],
+    local = base.select("*", *[_AGG[fn](col).over(local_w).alias(f"__loc_{name}") for name, (fn, col) in aggs.items()])
+    # Spark runs the shuffle once for rows and totals as long as both read all its columns,
+    # which the checksum makes the totals do.
+    totals = base.groupBy("__key").agg(
+        F.max(F.xxhash64(*base.columns)).alias("__read"),
+        *[_AGG[fn](col).alias(f"__tot_{name}") for name, (fn, col) in aggs.items()],
     )
-    # Totals come from the same windowed rows: they are already clustered by
-    # (group, chunk), so the shuffle of the big input is written once and reused.
-    totals = local.groupBy(*keys).agg(*[_AGG[fn](f"__val_{name}").alias(f"__tot_{name}") for name, (fn, _) in aggs.items()])
-    carry_w = Window.partitionBy(*by).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *keys,
+    groups = [F.col("__key")[c] for c in by]
+    carry_w = Window.partitionBy(*groups).orderBy(F.col("__key.chunk")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.where("__read is not null").select(
+        "__key",
         *[_AGG[fn](f"__tot_{name}").over(carry_w).alias(f"__car_{name}") for name, (fn, _) in aggs.items()],
     )
-    joined = local.join(carry, on=keys, how="left")
-    out = joined.select(
-        *[c for c in df.columns],
+    out = local.join(carry, "__key", "left").select(
+        *df.columns,
         *[_combine(fn, F.col(f"__loc_{name}"), F.col(f"__car_{name}")).alias(name) for name, (fn, _) in aggs.items()],
     )
     return out

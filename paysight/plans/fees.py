@@ -42,16 +42,16 @@ def keyed_window_sum(events: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame
 
 def running_window_sum(events: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """Each event with its (id, window) fee total so far in line order."""
-    w = with_window(events, window_ms).withColumn("__fee", F.col("fee").cast("bigint"))
+    w = with_window(events, window_ms).select("line_no", "id", "__ws", F.col("fee").cast("bigint").alias("__fee"))
     out = running_aggregate(
         w, ["id", "__ws"], ["line_no"], {"running_fee": ("sum", "__fee")}, F.floor(F.col("line_no") / LINE_CHUNK)
     )
-    return out.select("line_no", "id", "window_start", F.col("running_fee").cast("bigint").alias("running_fee"))
+    return out.select("line_no", "id", tc.instant("__ws").alias("window_start"), F.col("running_fee").cast("bigint").alias("running_fee"))
 
 
 def running_keyed_sum(events: DataFrame) -> DataFrame:
     """Each event with its id's fee total so far in line order, no window."""
-    w = events.withColumn("__fee", F.col("fee").cast("bigint"))
+    w = events.select("line_no", "id", F.col("fee").cast("bigint").alias("__fee"))
     out = running_aggregate(
         w, ["id"], ["line_no"], {"running_fee": ("sum", "__fee")}, F.floor(F.col("line_no") / LINE_CHUNK)
     )

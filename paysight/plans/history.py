@@ -51,15 +51,23 @@ def _first_arrivals(seg: DataFrame, weights: dict[str, Column]) -> DataFrame:
 
 
 def _with_first_arrival_sums(
-    seg: DataFrame, by: list[str], weights: dict[str, Column], extra: dict | None = None, chunk_us: int = ARRIVAL_CHUNK_US
+    seg: DataFrame,
+    by: list[str],
+    weights: dict[str, Column],
+    extra: dict | None = None,
+    chunk_us: int = ARRIVAL_CHUNK_US,
+    unread: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Each row of ``seg`` with running sums of first-arrival weights up to its arrival (ties included)."""
+    """Each row of ``seg`` with running sums of first-arrival weights up to its arrival (ties included).
+
+    Columns that the result is not read for are named in ``unread`` and left behind.
+    """
     events = _first_arrivals(seg, weights)
     rows = seg.select("*", F.lit(1).alias("__kind"), *[F.lit(0).alias(name) for name in weights])
     both = rows.unionByName(events, allowMissingColumns=True)
     aggs = {f"__sum_{name}": ("sum", name) for name in weights}
     aggs.update(extra or {})
-    out = running_aggregate(both, by, [*ORDER, "__kind"], aggs, arrival_chunk(chunk_us))
+    out = running_aggregate(both.drop(*unread), by, [*ORDER, "__kind"], aggs, arrival_chunk(chunk_us))
     return out.where(F.col("__kind") == 1)
 
 
@@ -89,14 +97,14 @@ def board_history(
     valid: DataFrame, rules: BoardRules = DEFAULT_RULES, with_last_canteen_time: bool = False, chunk_us: int = ARRIVAL_CHUNK_US
 ) -> DataFrame:
     """The dated board after each segment payment row, in arrival order."""
-    seg = with_arrival_key(routing.segment_payments(valid, rules)).select(
-        "partition", "offset", "arrival_ts", "local_date", "segment", "channel", "acc_num", "deal_time", "__t"
-    )
+    used = ["partition", "offset", "arrival_ts", "local_date", "segment", "acc_num", "__t"]
+    used += ["channel", "deal_time"] if with_last_canteen_time else []
+    seg = with_arrival_key(routing.segment_payments(valid, rules)).select(*used)
     extra = {}
     if with_last_canteen_time:
         canteen_row = (F.col("__kind") == 1) & (F.col("channel") == F.lit("canteen"))
         extra["__last"] = ("max", F.when(canteen_row, F.struct(*ORDER, F.col("deal_time"))))
-    out = _with_first_arrival_sums(seg, ["local_date"], _board_weights(rules), extra, chunk_us)
+    out = _with_first_arrival_sums(seg, ["local_date"], _board_weights(rules), extra, chunk_us, unread=("acc_num",))
     cols = [
         "partition",
         "offset",
@@ -145,7 +153,8 @@ def late_rows(valid: DataFrame, rules: BoardRules = DEFAULT_RULES, chunk_us: int
     The watermark before a row is the largest deal_time among valid payments
     arriving strictly before it, minus the delay.  One row per position.
     """
-    rows = with_arrival_key(routing.route(valid, rules)).dropDuplicates(["partition", "offset"])
+    used = ["partition", "offset", "arrival_ts", "local_date", "segment", "acc_num", "deal_time", "__t"]
+    rows = with_arrival_key(routing.route(valid, rules)).select(*used).dropDuplicates(["partition", "offset"])
     out = running_aggregate(rows, [], ORDER, {"__wm": ("max", "deal_time")}, arrival_chunk(chunk_us), inclusive=False)
     w = F.col("__wm") - F.lit(rules.watermark_delay_ms)
     late = out.where(

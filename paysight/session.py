@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -40,3 +40,14 @@ def materialize(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table of its own under the work folder and read it from there.
+
+    Like :func:`materialize`, but readers fetch only the columns they use, and the
+    optimizer knows the table's size, so it can tell whether a join may broadcast it.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
