@@ -22,10 +22,15 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def add(ms: Column | str, more: int) -> Column:
+    """``ms`` plus ``more``; null where the sum does not fit 64 bits, which only broken times come near."""
+    return F.try_add(_c(ms), F.lit(more).cast("bigint"))
+
+
 def floor_to(ms: Column | str, unit: int) -> Column:
-    """``ms`` rounded down to a multiple of ``unit`` (correct for negatives)."""
+    """``ms`` rounded down to a multiple of ``unit`` (correct for negatives); null below the 64-bit range."""
     m = _c(ms)
-    return m - F.pmod(m, F.lit(unit))
+    return F.try_subtract(m, F.pmod(m, F.lit(unit).cast("bigint")))
 
 
 def ms_of_day(ms: Column | str) -> Column:
@@ -53,8 +58,8 @@ def epoch_ms(ts: Column | str) -> Column:
 
 
 def shift_hours(ms: Column | str, hours: int) -> Column:
-    """Shift epoch milliseconds by whole hours."""
-    return _c(ms) + F.lit(hours * HOUR_MS)
+    """Shift epoch milliseconds by whole hours; null where the result does not fit 64 bits."""
+    return add(ms, hours * HOUR_MS)
 
 
 def local_date_of_instant(ts: Column | str, offset_ms: int) -> Column:

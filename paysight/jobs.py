@@ -8,6 +8,7 @@ return the table as written.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from paysight.config import DEFAULT_RULES
 from paysight.functions import render
 from paysight.functions import timecols as tc
-from paysight.operators.merge import key_range, merge_latest, read_keyed_table
+from paysight.operators.merge import MergedTable, key_range, read_keyed_table
 from paysight.plans import counts, documents, exports, fees, history, reports, routing
 from paysight.session import materialize, run_dir, staged
 from paysight.sources import cdc
@@ -410,9 +411,10 @@ PAYMENTS_SCHEMA = """jour_no bigint, acc_num bigint, fee_num int, dealer_num int
 def load_payment_books(spark: SparkSession, books: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Merge usable export rows into a payments table keyed by jour_no; quarantine the rest."""
     usable = exports.export_usable(books).withColumn("__order", F.struct("export_date"))
-    merge_latest(spark, usable, table_path, ["jour_no"], key_range("jour_no", PAYMENT_KEY_RANGE))
+    payments = MergedTable(spark, table_path, ["jour_no"], key_range("jour_no", PAYMENT_KEY_RANGE))
+    payments.merge(usable)
     exports.export_quarantine(books).write.mode("overwrite").parquet(quarantine_path)
-    return read_keyed_table(spark, table_path, PAYMENTS_SCHEMA).select(
+    return payments.read(PAYMENTS_SCHEMA).select(
         "jour_no", "acc_num", "fee_num", "dealer_num", "rec_flag", "deal_time", "event_ts", "local_date", "export_date"
     )
 
@@ -423,11 +425,16 @@ def payment_books_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_payment_books(spark, _books(spark, tables_dir), f"{base}/payments", f"{base}/quarantine")
 
 
+def payments_table(spark: SparkSession, path: str) -> MergedTable:
+    """The current-state table of source payments at ``path``."""
+    return MergedTable(spark, path, ["jour_no"], key_range("jour_no", PAYMENT_KEY_RANGE))
+
+
 def payments_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of each source payment after all inserts, updates, reads and deletes."""
-    path = run_dir(spark, "payments_current_state")
-    merge_latest(spark, exports.changes(_messages(spark, tables_dir)), path, ["jour_no"], key_range("jour_no", PAYMENT_KEY_RANGE))
-    return exports.current_state(read_keyed_table(spark, path, exports.STATE_SCHEMA))
+    state = payments_table(spark, run_dir(spark, "payments_current_state"))
+    state.merge(exports.changes(_messages(spark, tables_dir)))
+    return exports.current_state(state.read(exports.STATE_SCHEMA))
 
 
 # --- landing ------------------------------------------------------------------------------------
@@ -445,9 +452,13 @@ LANDING_COLUMNS = ("partition", "offset", "arrival_ts", "arrival_date", "key_tex
 
 def land_raw(spark: SparkSession, messages: DataFrame, path: str) -> None:
     """Append messages as text to a landing table, skipping positions it already holds."""
-    from paysight.streaming.sinks import append_new
+    from paysight.streaming.sinks import land, landed_before
 
-    append_new(spark, cdc.raw_text(messages), path, ["partition", "offset"], "arrival_date", LANDING_SCHEMA)
+    name, rows = uuid.uuid4().hex, cdc.raw_text(messages)
+    held = landed_before(spark, path, "partition int, offset bigint, arrival_date date", name)
+    # Copies of a message arrive at the same instant, so only the dates at hand are looked up.
+    held = held.join(rows.select("arrival_date").distinct(), "arrival_date", "left_semi")
+    land(rows.join(held, ["partition", "offset"], "left_anti"), path, "arrival_date", name)
 
 
 LANDING_SCHEMA = T.StructType(
@@ -462,13 +473,9 @@ LANDING_SCHEMA = T.StructType(
 )
 
 
-def read_landing(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame | None:
-    df = read_keyed_table(spark, path, LANDING_SCHEMA)
-    if df is None:
-        if missing_ok:
-            return None
-        raise FileNotFoundError(path)
-    return df.select(*LANDING_COLUMNS)
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """The landed messages; none before the first landing."""
+    return read_keyed_table(spark, path, LANDING_SCHEMA).select(*LANDING_COLUMNS)
 
 
 def valid_payments_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

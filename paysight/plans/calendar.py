@@ -29,10 +29,10 @@ def enrich(decoded_rows: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFr
         "offset",
         t.alias("arrival_ms"),
         F.concat(t.cast("string"), F.lit("|"), tc.wall_label(t + off)).alias("arrival_label"),
-        (F.floor(t / F.lit(DAY_MS)) == F.floor((d - off) / F.lit(DAY_MS))).alias("same_utc_day"),
+        (F.floor(t / F.lit(DAY_MS)) == F.floor(tc.add(d, -rules.offset_ms) / F.lit(DAY_MS))).alias("same_utc_day"),
         utc_day_start.alias("utc_day_start"),
         (utc_day_start - off).alias("replay_start"),
         local_day_start.alias("local_day_start"),
         (local_day_start - F.lit(DAY_MS)).alias("prev_local_day_start"),
-        F.array(*[day + F.lit(h * HOUR_MS) for h in hours]).alias("meal_bounds"),
+        F.array(*[tc.add(day, h * HOUR_MS) for h in hours]).alias("meal_bounds"),
     )

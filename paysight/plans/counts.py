@@ -167,8 +167,8 @@ def meal_windows(valid: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFra
     return grouped.select(
         "local_date",
         "segment",
-        tc.instant(F.col("__day") + start - F.lit(rules.offset_ms)).alias("window_start"),
-        tc.instant(F.col("__day") + end - F.lit(rules.offset_ms)).alias("window_end"),
+        tc.instant(F.try_add("__day", start - F.lit(rules.offset_ms))).alias("window_start"),
+        tc.instant(F.try_add("__day", end - F.lit(rules.offset_ms))).alias("window_end"),
         "payments",
         "accounts",
     )
@@ -201,7 +201,7 @@ def interval_deltas(valid: DataFrame, rules: BoardRules = DEFAULT_RULES) -> Data
     ).select(
         "local_date",
         "segment",
-        tc.instant(F.col("__minute") - F.lit(rules.offset_ms)).alias("interval_start"),
+        tc.instant(tc.add("__minute", -rules.offset_ms)).alias("interval_start"),
         "payments",
         "n",
     )

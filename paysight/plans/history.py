@@ -10,6 +10,8 @@ account adds one to its group at its earliest arrival.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,12 +59,15 @@ def _with_first_arrival_sums(
     extra: dict | None = None,
     chunk_us: int = ARRIVAL_CHUNK_US,
     unread: tuple[str, ...] = (),
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """Each row of ``seg`` with running sums of first-arrival weights up to its arrival (ties included).
 
     Columns that the result is not read for are named in ``unread`` and left behind.
     """
     events = _first_arrivals(seg, weights)
+    if seen is not None:
+        events = events.join(seen, ["local_date", "segment", "acc_num"], "left_anti")
     rows = seg.select("*", F.lit(1).alias("__kind"), *[F.lit(0).alias(name) for name in weights])
     both = rows.unionByName(events, allowMissingColumns=True)
     aggs = {f"__sum_{name}": ("sum", name) for name in weights}
@@ -73,10 +78,13 @@ def _with_first_arrival_sums(
 
 def running_distinct(valid: DataFrame, rules: BoardRules = DEFAULT_RULES, chunk_us: int = ARRIVAL_CHUNK_US) -> DataFrame:
     """For each segment payment row, its (local_date, segment) distinct-account count so far."""
-    seg = with_arrival_key(routing.segment_payments(valid, rules)).select(
-        "partition", "offset", "arrival_ts", "local_date", "segment", "acc_num", "__t"
-    )
-    out = _with_first_arrival_sums(seg, ["local_date", "segment"], {"__w": F.lit(1)}, chunk_us=chunk_us)
+    return running_distinct_rows(with_arrival_key(routing.segment_payments(valid, rules)), chunk_us=chunk_us)
+
+
+def running_distinct_rows(seg: DataFrame, chunk_us: int = ARRIVAL_CHUNK_US, seen: DataFrame | None = None) -> DataFrame:
+    """As :func:`running_distinct`, for routed rows with ``__t``.  Accounts ``seen`` before add nothing."""
+    seg = seg.select("partition", "offset", "arrival_ts", "local_date", "segment", "acc_num", "__t")
+    out = _with_first_arrival_sums(seg, ["local_date", "segment"], {"__w": F.lit(1)}, chunk_us=chunk_us, seen=seen)
     return out.select(
         "partition",
         "offset",
@@ -127,22 +135,27 @@ def board_history_reset(valid: DataFrame, rules: BoardRules = DEFAULT_RULES, chu
     the latest reset, else 0; breakfast's is the latest breakfast count.  These
     are running maxima of (position, count) over the global arrival order.
     """
-    rd = running_distinct(valid, rules, chunk_us)
+    return reset_boards(running_distinct(valid, rules, chunk_us), chunk_us)
+
+
+def reset_boards(counted: DataFrame, chunk_us: int = ARRIVAL_CHUNK_US, standing: Mapping[str, int] | None = None) -> DataFrame:
+    """The carried board after each row of :func:`running_distinct`, going on from the numbers in ``standing``."""
     pos = F.struct(*ORDER)
     c = F.col("n_so_far")
     seg = F.col("segment")
     aggs = {"__reset": ("max", F.when((seg == F.lit("breakfast")) & (c == 1), pos))}
     for name, _ in BOARD_KEYS:
         aggs[f"__last_{name}"] = ("max", F.when(seg == F.lit(name), F.struct(pos.alias("p"), c.alias("c"))))
-    out = running_aggregate(rd, [], ORDER, aggs, arrival_chunk(chunk_us))
+    out = running_aggregate(counted, [], ORDER, aggs, arrival_chunk(chunk_us))
     nums = []
     for name, key in BOARD_KEYS:
-        last = F.col(f"__last_{name}")
+        last, held = F.col(f"__last_{name}"), F.lit((standing or {}).get(key, 0))
         if name == "breakfast":
-            value = F.coalesce(last.getField("c"), F.lit(0))
+            value = F.when(last.isNotNull(), last.getField("c")).otherwise(held)
         else:
-            after_reset = F.col("__reset").isNull() | (last.getField("p") > F.col("__reset"))
-            value = F.when(last.isNotNull() & after_reset, last.getField("c")).otherwise(F.lit(0))
+            reset = F.col("__reset")
+            counts = last.isNotNull() & (reset.isNull() | (last.getField("p") > reset))
+            value = F.when(counts, last.getField("c")).when(reset.isNotNull(), F.lit(0)).otherwise(held)
         nums.append(value.cast("bigint").alias(key))
     return out.select("partition", "offset", "arrival_ts", "segment", *nums)
 
@@ -192,7 +205,7 @@ def periodic_snapshots(valid: DataFrame, rules: BoardRules = DEFAULT_RULES, tick
     seg = routing.segment_payments(valid, rules)
     first = seg.groupBy("local_date", "segment", "acc_num").agg(F.min("deal_time").alias("__first"))
     counts = first.groupBy(
-        "local_date", "segment", (tc.floor_to("__first", tick_ms) + F.lit(tick_ms)).alias("__tick")
+        "local_date", "segment", tc.add(tc.floor_to("__first", tick_ms), tick_ms).alias("__tick")
     ).agg(F.count("*").alias("__new"))
     bounds = seg.groupBy("local_date", "segment").agg(
         F.min("deal_time").alias("__f"), F.min(routing.segment_window_end(rules)).alias("__end")
@@ -200,7 +213,7 @@ def periodic_snapshots(valid: DataFrame, rules: BoardRules = DEFAULT_RULES, tick
     grid = bounds.select(
         "local_date",
         "segment",
-        F.explode(F.sequence(tc.floor_to("__f", tick_ms) + F.lit(tick_ms), F.col("__end"), F.lit(tick_ms))).alias(
+        F.explode(F.sequence(tc.add(tc.floor_to("__f", tick_ms), tick_ms), F.col("__end"), F.lit(tick_ms))).alias(
             "__tick"
         ),
     )
@@ -209,7 +222,7 @@ def periodic_snapshots(valid: DataFrame, rules: BoardRules = DEFAULT_RULES, tick
         "n", F.sum(F.coalesce(F.col("__new"), F.lit(0))).over(w).cast("bigint")
     )
     return snap.select(
-        "local_date", "segment", tc.instant(F.col("__tick") - F.lit(rules.offset_ms)).alias("tick_ts"), "n"
+        "local_date", "segment", tc.instant(tc.add("__tick", -rules.offset_ms)).alias("tick_ts"), "n"
     )
 
 

@@ -41,7 +41,7 @@ def segment_window_end(rules: BoardRules = DEFAULT_RULES) -> Column:
     expr = None
     for s in rules.segments:
         cond = F.col("segment") == F.lit(s.name)
-        expr = F.when(cond, day_start + F.lit(s.end_ms)) if expr is None else expr.when(cond, day_start + F.lit(s.end_ms))
+        expr = F.when(cond, tc.add(day_start, s.end_ms)) if expr is None else expr.when(cond, tc.add(day_start, s.end_ms))
     return expr
 
 

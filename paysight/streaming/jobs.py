@@ -23,13 +23,14 @@ from pyspark.sql import types as T
 from paysight.config import DAY_MS, DEFAULT_RULES, HOUR_MS, MINUTE_MS, BoardRules
 from paysight.functions import render
 from paysight.functions import timecols as tc
-from paysight.operators.merge import key_range, merge_latest, read_keyed_table
+from paysight.operators.batches import PositionLedger
+from paysight.operators.merge import MergedTable, key_range, read_keyed_table, read_merged
 from paysight.plans import exports, routing
 from paysight.session import run_dir
 from paysight.sources import cdc
 from paysight.sources import fee_lines as fl
 from paysight.sources.tables import FEE_LINE_SCHEMA, MESSAGE_SCHEMA, table_path
-from paysight.streaming.sinks import append_new, overwrite_batch, read_or_none
+from paysight.streaming.sinks import land, landed_before, overwrite_batch, read_or_none
 
 FEE_CHUNK = 1_000_000
 ONE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
@@ -90,15 +91,32 @@ TYPED_TABLE_COLUMNS = (*cdc.DECODED_COLUMNS, "arrival_date")
 QUARANTINE_TABLE_COLUMNS = (*cdc.QUARANTINE_COLUMNS, "arrival_date")
 
 
+POSITION_SCHEMA = "partition int, offset bigint"
+
+
+def _batch_name(spark: SparkSession, batch_id: int) -> str:
+    """A batch's name in tables that other streams may write to as well; a stream keeps its id with its checkpoint."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
+def _ledger(checkpoint: str) -> PositionLedger:
+    return PositionLedger(f"{checkpoint}/landed-positions")
+
+
 def cdc_ingest_job(
     spark: SparkSession, source: str | DataFrame, typed_path: str, quarantine_path: str, checkpoint: str, max_files: int | None = None,
     trigger: dict | None = None,
 ) -> None:
     """Land typed payments and quarantined messages, each position once, in one of the two."""
+    ledger = _ledger(checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        name, held = _batch_name(spark, batch_id), None
+        if batch_id == 0:
+            tables = [landed_before(spark, path, POSITION_SCHEMA, name) for path in (typed_path, quarantine_path)]
+            held = tables[0].unionByName(tables[1])
         parsed = (
-            cdc.parse_messages(batch, keep_raw=True)
+            ledger.unseen(cdc.parse_messages(batch, keep_raw=True), batch_id, "partition", "offset", held)
             .withColumn("reason", cdc.quarantine_reason())
             .withColumn("arrival_date", _arrival_date())
             .dropDuplicates(["partition", "offset"])
@@ -108,8 +126,9 @@ def cdc_ingest_job(
         quarantined = parsed.where(F.col("reason").isNotNull()).select(
             "partition", "offset", "arrival_ts", F.col("value_text").alias("value"), "reason", "arrival_date"
         )
-        append_new(spark, typed, typed_path, ["partition", "offset"], "arrival_date")
-        append_new(spark, quarantined, quarantine_path, ["partition", "offset"], "arrival_date")
+        land(typed, typed_path, "arrival_date", name)
+        land(quarantined, quarantine_path, "arrival_date", name)
+        ledger.record(parsed, batch_id, "partition", "offset", held)
         parsed.unpersist()
 
     run_stream(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint, trigger)
@@ -119,9 +138,15 @@ def raw_landing_job(spark: SparkSession, source: str | DataFrame, landing_path:
     trigger: dict | None = None,
 ) -> None:
     """Land every message as text, partitioned by UTC+8 arrival date, each position once."""
+    ledger = _ledger(checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_new(spark, cdc.raw_text(batch), landing_path, ["partition", "offset"], "arrival_date")
+        name = _batch_name(spark, batch_id)
+        held = landed_before(spark, landing_path, POSITION_SCHEMA, name) if batch_id == 0 else None
+        rows = ledger.unseen(cdc.raw_text(batch), batch_id, "partition", "offset", held).persist()
+        land(rows, landing_path, "arrival_date", name)
+        ledger.record(rows, batch_id, "partition", "offset", held)
+        rows.unpersist()
 
     run_stream(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
@@ -131,13 +156,19 @@ def fee_ingest_job(
     trigger: dict | None = None,
 ) -> None:
     """Land parsed fee events and unparsable lines, each line_no once, in one of the two."""
+    ledger, one_source = _ledger(checkpoint), F.lit(0)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = fl.parse_lines(batch).withColumn("__chunk", F.floor(F.col("line_no") / FEE_CHUNK)).persist()
-        events = parsed.where(F.col("reason").isNull()).select(*fl.FEE_EVENT_COLUMNS, "__chunk")
+        name, held = _batch_name(spark, batch_id), None
+        if batch_id == 0:
+            tables = [landed_before(spark, path, "line_no bigint", name) for path in (events_path, quarantine_path)]
+            held = tables[0].unionByName(tables[1])
+        parsed = ledger.unseen(fl.parse_lines(batch).dropDuplicates(["line_no"]), batch_id, one_source, "line_no", held)
+        parsed = parsed.withColumn("__chunk", F.floor(F.col("line_no") / FEE_CHUNK)).persist()
+        land(parsed.where(F.col("reason").isNull()).select(*fl.FEE_EVENT_COLUMNS, "__chunk"), events_path, "__chunk", name)
         bad = parsed.where(F.col("reason").isNotNull()).select("line_no", "value", "reason", "__chunk")
-        append_new(spark, events, events_path, ["line_no"], "__chunk")
-        append_new(spark, bad, quarantine_path, ["line_no"], "__chunk")
+        land(bad, quarantine_path, "__chunk", name)
+        ledger.record(parsed, batch_id, one_source, "line_no", held)
         parsed.unpersist()
 
     run_stream(fee_line_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint, trigger)
@@ -174,14 +205,10 @@ def window_sum_job(spark: SparkSession, source: str | DataFrame, totals_path: st
 ) -> None:
     """Keep five-minute fee totals per id under a one-second watermark, upserted per batch."""
 
+    totals = MergedTable(spark, totals_path, ["id", "window_start"], tc.wall_date(tc.epoch_ms("window_start")))
+
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        merge_latest(
-            spark,
-            updates.withColumn("__order", F.struct(F.lit(batch_id).alias("b"))),
-            totals_path,
-            ["id", "window_start"],
-            tc.wall_date(tc.epoch_ms("window_start")),
-        )
+        totals.merge(updates.withColumn("__order", F.struct(F.lit(batch_id).alias("b"))))
 
     writer = _fee_window_totals(spark, source, max_files).writeStream.outputMode("update").foreachBatch(write_batch)
     run_stream(writer, checkpoint, trigger)
@@ -240,7 +267,7 @@ def _counts_from_updates(updates: DataFrame, rules: BoardRules) -> DataFrame:
 
 def read_segment_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """(local_date, segment, n) from the per-bucket live counts table."""
-    per_bucket = read_keyed_table(spark, counts_path, "local_date date, segment string, bucket bigint, n bigint")
+    per_bucket = read_merged(spark, counts_path, "local_date date, segment string, bucket bigint, n bigint")
     return per_bucket.groupBy("local_date", "segment").agg(F.sum("n").cast("bigint").alias("n"))
 
 
@@ -268,12 +295,11 @@ def segment_counts_job(
     from paysight.jobs import write_board_table
     from paysight.plans.counts import board_from_counts
 
+    counts_table = MergedTable(spark, counts_path, ["local_date", "segment", "bucket"], F.col("local_date"))
+
     def write_batch(updates: DataFrame, batch_id: int) -> None:
         rows = _counts_from_updates(updates, rules).persist()
-        merge_latest(
-            spark, rows.withColumn("__order", F.struct("n")), counts_path, ["local_date", "segment", "bucket"],
-            F.col("local_date"),
-        )
+        counts_table.merge(rows.withColumn("__order", F.struct("n")))
         if board_path is not None:
             touched = rows.select("local_date").distinct()
             counts = read_segment_counts(spark, counts_path).join(touched, "local_date", "left_semi")
@@ -309,6 +335,11 @@ def _record_watermark(spark: SparkSession, wm_path: str, batch_id: int, previous
     )
 
 
+def _latest_time(valid: DataFrame) -> int | None:
+    """The latest payment time, as Spark's watermark sees it: times that no TIMESTAMP holds do not move it."""
+    return valid.where(F.col("event_ts").isNotNull()).agg(F.max("deal_time")).first()[0]
+
+
 def late_audit_job(
     spark: SparkSession, source: str | DataFrame, late_path: str, state_path: str, checkpoint: str, max_files: int | None = None,
     trigger: dict | None = None,
@@ -335,7 +366,7 @@ def late_audit_job(
                 F.lit(None).cast("bigint").alias("watermark_ms"),
             )
         overwrite_batch(late, late_path, batch_id)
-        batch_max = valid.agg(F.max("deal_time")).first()[0]
+        batch_max = _latest_time(valid)
         _record_watermark(spark, state_path, batch_id, previous, batch_max)
         valid.unpersist()
 
@@ -370,7 +401,7 @@ def supermarket_snapshot_job(
             seg = seg.where(routing.segment_window_end(rules) - F.lit(1) > F.lit(previous - rules.watermark_delay_ms))
         firsts = seg.groupBy("local_date", "acc_num").agg(F.min("deal_time").alias("first_time"))
         overwrite_batch(firsts, accounts_path, batch_id, "local_date")
-        batch_max = valid.agg(F.max("deal_time")).first()[0]
+        batch_max = _latest_time(valid)
         _record_watermark(spark, wm_path, batch_id, previous, batch_max)
         values = [v for v in (previous, batch_max) if v is not None]
         if values:
@@ -439,6 +470,9 @@ def dedup_payments_job(
     """
     from paysight.jobs import PAYMENT_KEY_RANGE
 
+    ranges = F.coalesce(key_range("key", PAYMENT_KEY_RANGE), -1 - key_range("key_offset", PAYMENT_KEY_RANGE))
+    payments = MergedTable(spark, out_path, ["key", "key_partition", "key_offset"], ranges)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         alone = F.col("jour_no").isNull()
         rows = cdc.valid_payments(cdc.decode_messages(batch)).select(
@@ -448,14 +482,13 @@ def dedup_payments_job(
             F.when(alone, F.col("offset")).alias("key_offset"),
             F.struct(-F.unix_micros("arrival_ts"), -F.col("partition"), -F.col("offset")).alias("__order"),
         )
-        ranges = F.coalesce(key_range("key", PAYMENT_KEY_RANGE), -1 - key_range("key_offset", PAYMENT_KEY_RANGE))
-        merge_latest(spark, rows, out_path, ["key", "key_partition", "key_offset"], ranges)
+        payments.merge(rows)
 
     run_stream(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
 def read_dedup_payments(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_keyed_table(spark, out_path, DEDUP_SCHEMA)
+    return read_merged(spark, out_path, DEDUP_SCHEMA)
 
 
 def payments_upsert_job(spark: SparkSession, source: str | DataFrame, state_path: str, checkpoint: str, max_files: int | None = None,
@@ -463,14 +496,19 @@ def payments_upsert_job(spark: SparkSession, source: str | DataFrame, state_path
 ) -> None:
     """Merge each batch of inserts, updates, reads and deletes into the current-state table."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        from paysight.jobs import PAYMENT_KEY_RANGE
+    from paysight.jobs import payments_table
+
+    state = payments_table(spark, state_path)
 
-        merge_latest(spark, exports.changes(batch), state_path, ["jour_no"], key_range("jour_no", PAYMENT_KEY_RANGE))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        state.merge(exports.changes(batch))
 
     run_stream(message_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
+QUARANTINE_COUNTS_SCHEMA = "arrival_date date, messages bigint, decoded bigint, quarantined bigint, tombstones bigint"
+
+
 def quarantine_counts_job(
     spark: SparkSession, source: str | DataFrame, counts_path: str, checkpoint: str, max_files: int | None = None,
     trigger: dict | None = None,
@@ -490,10 +528,10 @@ def quarantine_counts_job(
         count_if(F.col("decode_error") == F.lit("tombstone")).alias("tombstones"),
     )
 
+    counts_table = MergedTable(spark, counts_path, ["arrival_date"], F.col("arrival_date"))
+
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        merge_latest(
-            spark, updates.withColumn("__order", F.struct("messages")), counts_path, ["arrival_date"], F.col("arrival_date")
-        )
+        counts_table.merge(updates.withColumn("__order", F.struct("messages")))
 
     run_stream(counts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, trigger)
 
@@ -501,7 +539,7 @@ def quarantine_counts_job(
 # --- runs over a table folder -----------------------------------------------------------------------
 
 
-def _source(tables_dir: str, name: str) -> str:
+def table_stream_path(tables_dir: str, name: str) -> str:
     """Stream source path of one table file.
 
     A file stream source reads a folder or a glob; ending the file name in a
@@ -514,7 +552,7 @@ def _source(tables_dir: str, name: str) -> str:
 def stream_cdc_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed payments landed by the ingestion stream."""
     base = run_dir(spark, "stream_cdc_ingest")
-    cdc_ingest_job(spark, _source(tables_dir, "cdc_messages"), f"{base}/typed", f"{base}/quarantine", f"{base}/_checkpoint")
+    cdc_ingest_job(spark, table_stream_path(tables_dir, "cdc_messages"), f"{base}/typed", f"{base}/quarantine", f"{base}/_checkpoint")
     return read_keyed_table(spark, f"{base}/typed", TYPED_SCHEMA)
 
 
@@ -523,37 +561,37 @@ def stream_raw_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     from paysight.jobs import read_landing
 
     base = run_dir(spark, "stream_raw_landing")
-    raw_landing_job(spark, _source(tables_dir, "cdc_messages"), f"{base}/landing", f"{base}/_checkpoint")
+    raw_landing_job(spark, table_stream_path(tables_dir, "cdc_messages"), f"{base}/landing", f"{base}/_checkpoint")
     return read_landing(spark, f"{base}/landing")
 
 
 def stream_delimited_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed fee events landed by the fee-line stream."""
     base = run_dir(spark, "stream_delimited_ingest")
-    fee_ingest_job(spark, _source(tables_dir, "fee_lines"), f"{base}/events", f"{base}/quarantine", f"{base}/_checkpoint")
+    fee_ingest_job(spark, table_stream_path(tables_dir, "fee_lines"), f"{base}/events", f"{base}/quarantine", f"{base}/_checkpoint")
     return read_keyed_table(spark, f"{base}/events", "line_no bigint, id int, time bigint, fee int, event_ts timestamp")
 
 
 def stream_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute fee totals per id kept by the fee stream, with unparsable lines quarantined."""
     base = run_dir(spark, "stream_window_sum")
-    source = _source(tables_dir, "fee_lines")
+    source = table_stream_path(tables_dir, "fee_lines")
     fee_ingest_job(spark, source, f"{base}/events", f"{base}/quarantine", f"{base}/_checkpoint_ingest")
     window_sum_job(spark, source, f"{base}/totals", f"{base}/_checkpoint")
-    return read_keyed_table(spark, f"{base}/totals", FEE_WINDOW_SCHEMA)
+    return read_merged(spark, f"{base}/totals", FEE_WINDOW_SCHEMA)
 
 
 def stream_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fee windows emitted once each, after the watermark closed them."""
     base = run_dir(spark, "stream_closed_windows")
-    closed_windows_job(spark, _source(tables_dir, "fee_lines"), f"{base}/closed", f"{base}/_checkpoint")
+    closed_windows_job(spark, table_stream_path(tables_dir, "fee_lines"), f"{base}/closed", f"{base}/_checkpoint")
     return read_keyed_table(spark, f"{base}/closed", FEE_WINDOW_SCHEMA)
 
 
 def stream_segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final live distinct-account counts per local date and segment."""
     base = run_dir(spark, "stream_segment_counts")
-    segment_counts_job(spark, _source(tables_dir, "cdc_messages"), f"{base}/counts", f"{base}/_checkpoint")
+    segment_counts_job(spark, table_stream_path(tables_dir, "cdc_messages"), f"{base}/counts", f"{base}/_checkpoint")
     return read_segment_counts(spark, f"{base}/counts")
 
 
@@ -562,7 +600,7 @@ def stream_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     from paysight.jobs import BOARD_COLUMNS
 
     base = run_dir(spark, "stream_board")
-    source = _source(tables_dir, "cdc_messages")
+    source = table_stream_path(tables_dir, "cdc_messages")
     segment_counts_job(
         spark, source, f"{base}/counts", f"{base}/_checkpoint", board_path=f"{base}/board", feed_path=f"{base}/feed"
     )
@@ -574,7 +612,7 @@ def stream_board(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment payments the live job dropped as late, with the watermark it applied."""
     base = run_dir(spark, "stream_late_audit")
-    late_audit_job(spark, _source(tables_dir, "cdc_messages"), f"{base}/late", f"{base}/_state", f"{base}/_checkpoint")
+    late_audit_job(spark, table_stream_path(tables_dir, "cdc_messages"), f"{base}/late", f"{base}/_state", f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/late").drop("batch_id")
 
 
@@ -582,7 +620,7 @@ def supermarket_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFra
     """Cumulative distinct supermarket visitors per day at each event-time minute, from the stream."""
     base = run_dir(spark, "supermarket_snapshot_stream")
     supermarket_snapshot_job(
-        spark, _source(tables_dir, "cdc_messages"), f"{base}/snapshots", f"{base}/_state", f"{base}/_checkpoint"
+        spark, table_stream_path(tables_dir, "cdc_messages"), f"{base}/snapshots", f"{base}/_state", f"{base}/_checkpoint"
     )
     snaps = read_keyed_table(spark, f"{base}/snapshots", SNAPSHOTS_SCHEMA)
     return snaps.select("local_date", "tick_ts", "n")
@@ -591,19 +629,19 @@ def supermarket_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_dedup_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid payments once per source payment, from the stream."""
     base = run_dir(spark, "stream_dedup_payments")
-    dedup_payments_job(spark, _source(tables_dir, "cdc_messages"), f"{base}/payments", f"{base}/_checkpoint")
+    dedup_payments_job(spark, table_stream_path(tables_dir, "cdc_messages"), f"{base}/payments", f"{base}/_checkpoint")
     return read_dedup_payments(spark, f"{base}/payments")
 
 
 def stream_payments_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-state payments table kept in step with the stream."""
     base = run_dir(spark, "stream_payments_upsert")
-    payments_upsert_job(spark, _source(tables_dir, "cdc_messages"), f"{base}/state", f"{base}/_checkpoint")
-    return exports.current_state(read_keyed_table(spark, f"{base}/state", exports.STATE_SCHEMA))
+    payments_upsert_job(spark, table_stream_path(tables_dir, "cdc_messages"), f"{base}/state", f"{base}/_checkpoint")
+    return exports.current_state(read_merged(spark, f"{base}/state", exports.STATE_SCHEMA))
 
 
 def stream_quarantine_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live ingestion-health counts per UTC+8 arrival date."""
     base = run_dir(spark, "stream_quarantine_counts")
-    quarantine_counts_job(spark, _source(tables_dir, "cdc_messages"), f"{base}/counts", f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/counts").select("arrival_date", "messages", "decoded", "quarantined", "tombstones")
+    quarantine_counts_job(spark, table_stream_path(tables_dir, "cdc_messages"), f"{base}/counts", f"{base}/_checkpoint")
+    return read_merged(spark, f"{base}/counts", QUARANTINE_COUNTS_SCHEMA)

@@ -84,7 +84,7 @@ def test_fee_stream_drops_late_lines(spark, tmp_path):
     values = [f"1,{DAY + 1000},5", f"1,{DAY + 300_999},1", f"1,{DAY + 2000},9", f"1,{DAY + 302_000},2", f"1,{DAY + 3000},90"]
     source = stream_of(spark, lines(spark, values), "line_no", f"{tmp_path}/in")
     streams.window_sum_job(spark, source, f"{tmp_path}/out", f"{tmp_path}/cp")
-    got = streams.read_keyed_table(spark, f"{tmp_path}/out", streams.FEE_WINDOW_SCHEMA)
+    got = streams.read_merged(spark, f"{tmp_path}/out", streams.FEE_WINDOW_SCHEMA)
     # The watermark reaches the first window's last millisecond with the second line.
     assert sorted((r.fee_sum, r.events) for r in got.collect()) == [(3, 2), (5, 1)]
 
@@ -121,4 +121,4 @@ def test_snapshots_hold_every_tick(spark, tmp_path):
 def test_deduplicated_table_holds_each_payment_once(spark, tmp_path):
     source = stream_of(spark, messages(spark, [body(), body(), body(jour=2), body()]), "offset", f"{tmp_path}/in")
     streams.dedup_payments_job(spark, source, f"{tmp_path}/out", f"{tmp_path}/cp")
-    assert sorted((r.jour_no, r.offset) for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [(1, 0), (2, 2)]
+    assert sorted((r.jour_no, r.offset) for r in streams.read_dedup_payments(spark, f"{tmp_path}/out").collect()) == [(1, 0), (2, 2)]

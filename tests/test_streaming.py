@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysight import jobs
+from paysight.operators.merge import read_merged
 from paysight.plans import exports
 from paysight.sources.tables import read_table
 from paysight.streaming import jobs as S
@@ -78,7 +79,7 @@ def test_payments_upsert_equals_batch_state(spark, split_tables):
     base, src = split_tables
     out = tempfile.mkdtemp(prefix="upsert-", dir=base)
     _run_twice(lambda live: S.payments_upsert_job(spark, live, f"{out}/state", f"{out}/cp", max_files=1), base, "cdc_messages")
-    streamed = exports.current_state(spark.read.parquet(f"{out}/state"))
+    streamed = exports.current_state(read_merged(spark, f"{out}/state", exports.STATE_SCHEMA))
     _same(streamed, jobs.payments_current_state(spark, src), list(exports.STATE_COLUMNS))
 
 
@@ -87,7 +88,7 @@ def test_quarantine_counts_equal_report(spark, split_tables):
     out = tempfile.mkdtemp(prefix="qc-", dir=base)
     _run_twice(lambda live: S.quarantine_counts_job(spark, live, f"{out}/counts", f"{out}/cp", max_files=1), base, "cdc_messages")
     cols = ["arrival_date", "messages", "decoded", "quarantined", "tombstones"]
-    _same(spark.read.parquet(f"{out}/counts"), jobs.quarantine_report(spark, src), cols)
+    _same(read_merged(spark, f"{out}/counts", S.QUARANTINE_COUNTS_SCHEMA), jobs.quarantine_report(spark, src), cols)
 
 
 def test_live_segment_counts_within_late_bounds(spark, split_tables):
