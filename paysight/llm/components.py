@@ -15,7 +15,9 @@ def components(links: DataFrame) -> DataFrame:
     label of that label, so chains halve from round to round.  Labels are written
     to the shared folder after each round; nothing but a count reaches the driver.
     """
-    both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
+    # Both directions come from one reading of a link: read twice, links that differ from run to run would lose some.
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = materialize(links.select(F.inline(ways)).distinct())
     labels = materialize(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("label")))
     while True:
         near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("near"))

@@ -184,6 +184,7 @@ def similar_documents(
     )
 
     def join(table: pa.Table) -> pa.Table:
+        table = table.sort_by("first")  # so that a task that runs again finds the same links
         own = [np.frombuffer(s, np.uint64) for s in table.column("sets").to_pylist()]
         firsts, block = table.column("first").to_numpy(), table.column("block").to_numpy()
         x, y = table.column("x")[0].as_py(), table.column("y")[0].as_py()
