@@ -6,6 +6,7 @@ They apply the operators of this package with the settings used in production.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +96,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with pseudonyms for its mail addresses, numbers of persons and machines, dates and secrets.
 
-    The secret key comes from ``PSEUDONYM_KEY``; without it a fixed one serves for trials.
+    The secret key comes from ``PSEUDONYM_KEY``.  Without it each run draws a key that it keeps to
+    itself, so its pseudonyms cannot be reversed, nor linked with those of other runs.
     """
-    return pseudonymized(read_documents(spark, tables_dir), os.environ.get("PSEUDONYM_KEY", "trial"))
+    return pseudonymized(read_documents(spark, tables_dir), os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))

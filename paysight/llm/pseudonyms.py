@@ -34,6 +34,8 @@ PHONE = r"(?:[+]1[ .-]?)?(?:[(][0-9]{3}[)] ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}
 SECRET = r"(?=[0-9A-Fa-f]{32})(?<=(?i:key|password|secret|token)[\"' ]{0,2}[=:][\"' ]{0,2})[0-9A-Fa-f]{32,64}"
 FOUND = f"{MAIL}|(?<![0-9A-Za-z.])(?:{DATE}|{ADDRESS}|{CARD}|{PHONE}|{SECRET})(?![0-9A-Za-z])"
 ROUNDS = 8
+#: Numbers that one digest moves, by four hexadecimal digits each.
+DIGEST_NUMBERS = 32
 #: Dates are permuted within 270 times 271 days from the first one.
 FIRST_DAY, DAY_SIDES = "1900-01-01", (270, 271)
 
@@ -45,24 +47,30 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _permuted(numbers: Column, sizes: Column, kind: str, key: str) -> Column:
     """An array of numbers below ``sizes``, permuted; each round adds a keyed hash of one half to the other."""
-    half = F.floor(F.size(numbers) / 2).cast("int")
 
-    def step(now: Column, turn: Column) -> Column:
-        first = turn % 2 == 0
+    def step(now: Column, turn: Column, sizes: Column) -> Column:
+        first, half = turn % 2 == 0, F.floor(F.size(now) / 2).cast("int")
         other = F.when(first, F.slice(now, half + 1, F.size(now))).otherwise(F.slice(now, F.lit(1), half))
         hashed = [F.lit(key), F.lit(kind), turn.cast("string"), F.array_join(sizes, ","), F.array_join(other, ",")]
 
-        def add(digest: Column) -> Column:
+        def add(digests: Column) -> Column:
             def moved(number: Column, i: Column) -> Column:
-                place = F.when(first, i).otherwise(i - half) * 4 + 1
-                more = F.conv(F.substring(digest, place, F.lit(4)), 16, 10).cast("long")
+                place = F.when(first, i).otherwise(i - half)
+                own = F.get(digests, F.floor(place / DIGEST_NUMBERS).cast("int"))
+                more = F.conv(F.substring(own, place % DIGEST_NUMBERS * 4 + 1, F.lit(4)), 16, 10).cast("long")
                 return F.when((i < half) == first, F.pmod(number + more, F.get(sizes, i))).otherwise(number)
 
             return F.transform(now, moved)
 
-        return _with(F.sha2(F.concat_ws("|", *hashed), 512), add)
+        def digests(seed: Column) -> Column:
+            """The seed and, for longer halves, further digests drawn from it."""
+            more = F.filter(F.sequence(F.lit(0), F.floor(F.size(now) / 2 / DIGEST_NUMBERS).cast("int")), lambda i: i > 0)
+            return F.concat(F.array(seed), F.transform(more, lambda i: F.sha2(F.concat_ws("|", F.lit(key), seed, i), 512)))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), numbers, step)
+        return _with(_with(F.sha2(F.concat_ws("|", *hashed), 512), digests), add)
+
+    turns = F.sequence(F.lit(0), F.lit(ROUNDS - 1))
+    return _with(sizes, lambda each: F.aggregate(turns, numbers, lambda now, turn: step(now, turn, each)))
 
 
 def _characters(text: Column, symbols: str, kind: str, key: str) -> Column:
@@ -84,12 +92,16 @@ def _characters(text: Column, symbols: str, kind: str, key: str) -> Column:
 def _laid_out(new: Column, value: Column, symbols: str) -> Column:
     """The characters of ``new`` in the places, and the case, of those of ``value`` that are in ``symbols``."""
 
-    def character(old: Column, i: Column) -> Column:
-        before = F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), f"(?i)[^{symbols}]", ""))
-        own = F.substring(new, before, F.lit(1))
-        return F.when(~old.rlike(f"(?i)^[{symbols}]$"), old).when(old.rlike("[A-Z]"), F.upper(own)).otherwise(own)
+    def fill(places: Column) -> Column:
+        changes = lambda p: p["old"].rlike(f"(?i)^[{symbols}]$")
+        cased = lambda p, c: F.when(p["old"].rlike("[A-Z]"), F.upper(c)).otherwise(c)
+        put = F.zip_with(
+            F.filter(places, changes), F.split(new, ""), lambda p, c: F.struct(p["at"].alias("at"), cased(p, c).alias("old"))
+        )
+        return F.concat(put, F.filter(places, lambda p: ~changes(p)))
 
-    return F.array_join(F.transform(F.split(value, ""), character), "")
+    places = F.transform(F.split(value, ""), lambda c, i: F.struct(i.alias("at"), c.alias("old")))
+    return F.array_join(F.transform(F.array_sort(_with(places, fill)), lambda p: p["old"]), "")
 
 
 DIGITS, HEXADECIMAL, ALPHANUMERIC = "0123456789", "0123456789abcdef", "0123456789abcdefghijklmnopqrstuvwxyz"

@@ -50,3 +50,16 @@ def test_different_values_stay_different(spark):
     (new, n), = replaced(spark, " ".join(dates + hosts))
     assert len(set(new.split())) == len(dates) + len(hosts) == len(new.split())
     assert n > len(dates) + len(hosts) - 5
+
+
+def test_long_names_keep_every_character(spark):
+    names = ["n" * 70, "Ab.9_" * 800, "é" * 5 + "x" * 129, "q" * 100_000]
+    found = replaced(spark, *[f"to {n}@mail.example.com, soon" for n in names], f"{names[0]}@mail.example.com")
+    assert [n for _, n in found] == [1] * 5
+    for name, (text, _) in zip(names, found):
+        new = text.removeprefix("to ").removesuffix("@mail.example.com, soon")
+        assert new != name and len(new) == len(name)
+        assert all((a == b) if not a.isascii() or not a.isalnum() else a.isupper() == b.isupper() for a, b in zip(name, new))
+    assert found[4][0] == found[0][0][3:-6]
+    # The end of a long name changes as much as its beginning.
+    assert len(set(found[3][0][-20_000:-10_000])) == 26
