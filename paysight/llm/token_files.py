@@ -13,6 +13,7 @@ the files, so lost tasks leave nothing half written.
 
 from __future__ import annotations
 
+import re
 import string
 import struct
 import zlib
@@ -113,6 +114,8 @@ class WordIds:
         )
         letters = list(string.ascii_uppercase)
         self.caseless = self.encode(letters) == self.encode([x.lower() for x in letters])
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.apart &= not any(re.search(r"\s", s) for s in self.special)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -148,8 +151,26 @@ class WordIds:
         ends = np.cumsum(own[index])
         total = int(ends[-1]) if len(ends) else 0
         where = np.repeat(begin[index] - (ends - own[index]), own[index]) + np.arange(total)
-        bounds = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        return np.frombuffer(b"".join(each), "<u4")[where], bounds
+        places = split.offsets.to_numpy() - split.offsets[0].as_py()
+        bounds = np.concatenate([[0], ends])[places]
+        ids = np.frombuffer(b"".join(each), "<u4")[where]
+        return self._with_special(texts, ids, bounds, index, places, coded.dictionary)
+
+    def _with_special(
+        self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray, index: np.ndarray, places: np.ndarray, words: pa.Array
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids with those of texts that hold a special string, in any case, as the library gives them for the whole text."""
+        holds = np.zeros(len(words), bool)
+        for special in self.special:
+            holds |= pc.match_substring(words, special, ignore_case=True).to_numpy(zero_copy_only=False)
+        if not holds.any():
+            return ids, bounds
+        own = np.unique(np.searchsorted(places, np.flatnonzero(holds[index]), "right") - 1)
+        parts, sizes, at = [], np.diff(bounds), 0
+        for text, whole in zip(own.tolist(), self.encode(texts.take(pa.array(own)).to_pylist())):
+            parts += [ids[at : bounds[text]], np.frombuffer(whole, "<u4")]
+            sizes[text], at = len(whole) // 4, bounds[text + 1]
+        return np.concatenate([*parts, ids[at:]]), np.concatenate([[0], np.cumsum(sizes)])
 
 
 @lru_cache(maxsize=1)
