@@ -5,7 +5,7 @@ key order, as often as its budget asks for, and the last pass is cut at the word
 where the budget ends.  Only that cut has to be found: key ranges are summed
 first, running sums over the ranges say in which one a source's budget ends, and
 the rows of that range alone are sorted and summed one by one.  What is left is
-one row per source, so no text is ever moved to mix a corpus.
+one row per source, which is sent to the documents, so no text is moved to mix a corpus.
 """
 
 from __future__ import annotations
@@ -15,13 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysight.session import materialize
+from paysight.session import materialize, staged
 
 #: Words are runs of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 #: Keys are 64-bit hashes; their upper 14 bits name one of 16,384 ranges in each source.
 RANGE_BITS = 14
+#: Parts that a source's rows are dealt into where budgets are joined by a shuffle.
+DEALT = 32
 
 
 def word_count(text: Column) -> Column:
@@ -107,6 +109,19 @@ def _budgets(keyed: DataFrame, weights: Sequence[float], share: float, most: flo
     )
 
 
+def _with_budgets(rows: DataFrame, budgets: DataFrame, source: Column, key: Column) -> DataFrame:
+    """Rows with their source's budget.
+
+    The budgets are written first, so Spark knows their size and sends them to the rows
+    while they are few.  Where there are too many sources for that, a source's rows are
+    dealt over ``DEALT`` copies of its budget.
+    """
+    copies = budgets.withColumn("dealt", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))))
+    place = F.pmod(F.shiftright(key, 64 - RANGE_BITS), F.lit(DEALT))
+    few = staged(copies, "mix-budgets").withColumnRenamed("source", "budget_source")
+    return rows.join(few, source.eqNullSafe(F.col("budget_source")) & (place == F.col("dealt"))).drop("dealt", "budget_source")
+
+
 def _last_pass(size: Column, key: Column) -> Column:
     """Words that the last, partial pass takes of a document."""
     # Rows with one key (a repeated id) share what is left at the cut.
@@ -138,8 +153,7 @@ def mix_plan(
     budgets = _budgets(keyed, weights, share, most)
     last = _last_pass(F.col("size"), F.col("key"))
     return (
-        keyed.alias("k")
-        .join(budgets.alias("b"), F.col("k.source").eqNullSafe(F.col("b.source")))
+        _with_budgets(keyed, budgets, F.col("source"), F.col("key"))
         .withColumn("last_words", last)
         .select(
             F.col("id").alias(id_col),
@@ -181,7 +195,7 @@ def mix(
     size = word_count(F.col(f"doc.{text_col}"))
     key = F.xxhash64(F.lit(seed), F.col(f"doc.{id_col}"))
     read = (
-        rows.join(budgets, F.col(f"doc.{source_col}").eqNullSafe(F.col("source")))
+        _with_budgets(rows, budgets, F.col(f"doc.{source_col}"), key)
         .withColumn("size", size)
         .withColumn("last_words", _last_pass(F.col("size"), key))
         .withColumn("copies", F.when(F.col("size") == 0, 1).otherwise(F.col("passes") + F.signum("last_words")).cast("int"))

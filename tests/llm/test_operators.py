@@ -91,6 +91,12 @@ def test_mix_meets_targets(docs, empty):
     assert sorted({round(r.target, 6) for r in plan}) == sorted({round(t, 6) for t in targets.values()})
     assert abs(sum(r.taken for r in plan) - sum(targets.values())) <= 3
     assert all(r.taken <= 2 * r.size for r in plan)
+    target, taken = {}, Counter()
+    for r in plan:
+        target[r.source_size, r.target] = r.target
+        taken[r.source_size, r.target] += r.taken
+    assert all(abs(taken[s] - target[s]) <= 1 for s in target)
+    assert Counter(map(tuple, mix_plan(docs.repartition(7)).collect())) == Counter(map(tuple, plan))
     mixed = mix(docs)
     assert mixed.columns == docs.columns
     assert sum(len((r.text or "").encode().split()) for r in mixed.collect()) == sum(r.taken for r in plan)
@@ -126,6 +132,16 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path, name):
     assert read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_special_strings_in_any_case(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    texts = ["plain words", "a <|ENDOFTEXT|> b", "x<|endoftext|>Y z", "<|EndOfText|>", "ends here", "<|startoftext|> a  b", ""]
+    write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), f"{tmp_path}/ids", path, 2)
+    found = {r.doc_id: (r.n_tokens, r.ids_crc32) for r in read_token_files(spark, f"{tmp_path}/ids").collect()}
+    ids = [np.array([*library.encode(t, add_special_tokens=False).ids, 2], "<u4") for t in texts]
+    assert found == {i: (len(x), zlib.crc32(x.tobytes())) for i, x in enumerate(ids)}
+
+
 def test_repeated_passages(docs, empty):
     window, all_words = 6, [(i, t.encode().split()) for i, t in pairs(docs)]
     seen = Counter(tuple(w[a : a + window]) for _, w in all_words for a in range(len(w) - window + 1))
