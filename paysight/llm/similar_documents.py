@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from paysight.llm.components import components
 from paysight.llm.recurring import VALUES, chunked, pack, recurring, with_recurring
 from paysight.llm.words import inside, mix64, split_words, window_hashes
-from paysight.session import materialize
+from paysight.session import materialize, staged
 
 #: Most sets that one task joins with another block of as many.
 BLOCK = 1500
@@ -174,9 +174,11 @@ def similar_documents(
     candidates = components(tied.distinct())
 
     groups = candidates.groupBy("label").agg(F.count("*").alias("size"))
+    # Written first, the few bytes of each candidate can be sent to the sets instead of moving them all.
+    groups = staged(candidates.join(groups, "label"), "candidate-groups")
     placed = (
         sets.select("first", "sets")
-        .join(candidates.join(groups, "label"), F.col("first") == F.col("node"))
+        .join(groups, F.col("first") == F.col("node"))
         .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("long"))
         .withColumn("block", F.pmod(F.xxhash64("first"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
