@@ -30,6 +30,8 @@ from paysight.session import materialize, staged
 
 #: Most sets that one task joins with another block of as many.
 BLOCK = 1500
+#: Entries of inverted lists that are counted at once, about.
+ENTRIES = 1 << 20
 COARSE = ~np.uint64(0xFFFF)
 
 
@@ -76,9 +78,14 @@ class _Lists:
         """How many of these shingles each set has."""
         at = np.minimum(np.searchsorted(self.shingles, some), len(self.shingles) - 1)
         at = at[self.shingles[at] == some]
-        size = self.first[at + 1] - self.first[at]
-        where = np.repeat(self.first[at] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        return np.bincount(self.sets[where], minlength=self.n)
+        size, shared = self.first[at + 1] - self.first[at], np.zeros(self.n, np.int64)
+        # Near copies share all their lists, so only so many entries are laid out at once.
+        parts = np.searchsorted(np.cumsum(size) // ENTRIES, np.arange(size.sum() // ENTRIES + 2))
+        for a, b in zip(parts, parts[1:]):
+            own = size[a:b]
+            where = np.repeat(self.first[at[a:b]] - (np.cumsum(own) - own), own) + np.arange(own.sum())
+            shared += np.bincount(self.sets[where], minlength=self.n)
+        return shared
 
 
 def similar_sets(sets: list[np.ndarray], percent: int, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
@@ -137,9 +144,9 @@ def similar_documents(
         values, _ = shingle_sets(_body(table), words)
         return pack(table.column("chunk")[0].as_py(), ranges, *np.unique(values & COARSE, return_counts=True), coarse=True)
 
-    def narrow(_: int, table: pa.Table, shared: np.ndarray, counts: np.ndarray) -> pa.Table:
+    def narrow(chunk: int, table: pa.Table, shared: np.ndarray, counts: np.ndarray) -> pa.Table:
         if not len(table):
-            return pa.table({"id": [], "n": [], "digest": [], "sets": [], "rare": []}, schema=KEPT)
+            return KEPT.empty_table()
         values, bounds = shingle_sets(_body(table), words)
         often = np.ones(len(values), np.int64)
         if len(shared):
@@ -158,16 +165,19 @@ def similar_documents(
             digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
             sets.append(own.tobytes())
             rare.append(own[prefix][often[a:b][prefix] > 1].view(np.int64))
-        return pa.table({"id": ids, "n": n, "digest": digests, "sets": sets, "rare": rare}, schema=KEPT)
+        row = (chunk << 32) + np.arange(len(ids))
+        return pa.table({"row": row, "id": ids, "n": n, "digest": digests, "sets": sets, "rare": rare}, schema=KEPT)
 
     counted = recurring(rows.groupBy("chunk").applyInArrow(count, VALUES))
-    narrowed = with_recurring(rows, counted, narrow, "id long, n long, digest binary, sets binary, rare array<long>")
-    kept = materialize(narrowed)
-
-    sets = kept.where("digest is not null").groupBy("digest").agg(
-        F.min("id").alias("first"), F.min_by(F.struct("sets", "rare"), "id").alias("own")
+    narrowed = with_recurring(rows, counted, narrow, "row long, id long, n long, digest binary, sets binary, rare array<long>")
+    kept = staged(narrowed, "shingle-sets")
+
+    # Equal sets have equal rare shingles. The sets themselves stay where they are, known by the row of their first document.
+    sets = materialize(
+        kept.where("digest is not null")
+        .groupBy("digest")
+        .agg(F.min("id").alias("first"), F.min_by("row", "id").alias("row"), F.first("rare").alias("rare"))
     )
-    sets = materialize(sets.select("digest", "first", "own.*"))
     rare = sets.select("first", F.explode("rare").alias("shingle"))
     heads = rare.groupBy("shingle").agg(F.min("first").alias("head"), F.count("*").alias("n")).where("n > 1")
     tied = rare.join(heads, "shingle").where("first <> head").select(F.col("first").alias("a"), F.col("head").alias("b"))
@@ -175,10 +185,11 @@ def similar_documents(
 
     groups = candidates.groupBy("label").agg(F.count("*").alias("size"))
     # Written first, the few bytes of each candidate can be sent to the sets instead of moving them all.
-    groups = staged(candidates.join(groups, "label"), "candidate-groups")
+    groups = candidates.join(groups, "label").join(sets.select("first", "row"), F.col("node") == F.col("first"))
+    groups = staged(groups.select("row", "first", "label", "size"), "candidate-groups")
     placed = (
-        sets.select("first", "sets")
-        .join(groups, F.col("first") == F.col("node"))
+        kept.select("row", "sets")
+        .join(groups, "row")
         .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("long"))
         .withColumn("block", F.pmod(F.xxhash64("first"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -206,7 +217,14 @@ def similar_documents(
 
 
 KEPT = pa.schema(
-    [("id", pa.int64()), ("n", pa.int64()), ("digest", pa.binary()), ("sets", pa.binary()), ("rare", pa.list_(pa.int64()))]
+    [
+        ("row", pa.int64()),
+        ("id", pa.int64()),
+        ("n", pa.int64()),
+        ("digest", pa.binary()),
+        ("sets", pa.binary()),
+        ("rare", pa.list_(pa.int64())),
+    ]
 )
 
 
