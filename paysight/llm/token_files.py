@@ -160,9 +160,9 @@ class WordIds:
         self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray, index: np.ndarray, places: np.ndarray, words: pa.Array
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids with those of texts that hold a special string, in any case, as the library gives them for the whole text."""
-        holds = np.zeros(len(words), bool)
-        for special in self.special:
-            holds |= pc.match_substring(words, special, ignore_case=True).to_numpy(zero_copy_only=False)
+        holds, lower = np.zeros(len(words), bool), pc.ascii_lower(words)
+        for special in pc.ascii_lower(pa.array(self.special, pa.string())).to_pylist():
+            holds |= pc.match_substring(lower, special).to_numpy(zero_copy_only=False)
         if not holds.any():
             return ids, bounds
         own = np.unique(np.searchsorted(places, np.flatnonzero(holds[index]), "right") - 1)
