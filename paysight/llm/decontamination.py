@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysight.llm.words import give_back_memory, sliced
 from paysight.session import materialize
 
 #: Passages are two blocks of words long and start at every block.
@@ -202,13 +203,14 @@ def contaminated_documents(
     vocabulary = pa.array(items.vocabulary)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in sliced(whole, "body")):
             words, bounds = split_terms(batch.column("body"))
             terms = pc.index_in(words, vocabulary).fill_null(-1).to_numpy() + 1
             data = pa.py_buffer(terms.astype(np.uint32).tobytes())
             offsets = pa.py_buffer((4 * bounds).astype(np.int32).tobytes())
             column = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, offsets, data])
             yield pa.RecordBatch.from_arrays([batch.column("id"), column], ["id", "terms"])
+        give_back_memory()
 
     rows = docs.where(F.length(text_col) > 0).select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     coded = materialize(rows.mapInArrow(code, f"id {key}, terms binary"))

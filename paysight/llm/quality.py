@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysight.llm.words import in_slices, split_words
+from paysight.llm.words import give_back_memory, in_slices, split_words
 from paysight.session import materialize
 
 STATISTICS = (
@@ -188,6 +188,7 @@ def quality_scores(
             values = pa.array(in_slices(text_statistics, batch.column("body")).ravel())
             each = pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * len(STATISTICS), values)
             yield pa.RecordBatch.from_arrays([batch.column("id"), each], ["id", "statistics"])
+        give_back_memory()
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
     statistics = materialize(rows.mapInArrow(describe, f"id {key}, statistics array<double>"))

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysight.llm.words import give_back_memory
+
 #: Bytes of text in a chunk, and of text whose values meet in one range.
 CHUNK_BYTES = 6 << 20
 RANGE_BYTES = 24 << 20
@@ -84,6 +86,7 @@ def recurring(packed: DataFrame) -> DataFrame:
     """For every chunk, those of its values that occur at least twice in all, with their count up to 255."""
 
     def meet(table: pa.Table) -> pa.Table:
+        give_back_memory()
         each = table.column("counts").to_pylist()
         sizes = list(map(len, each))
         found = table.column("found").to_pylist()
@@ -119,6 +122,7 @@ def with_recurring(
     """Run ``work`` on every chunk's documents together with its recurring values and their counts."""
 
     def both(left: pa.Table, right: pa.Table) -> Iterator[pa.Table] | pa.Table:
+        give_back_memory()
         return work(left.column("chunk")[0].as_py() if len(left) else -1, left, *unpack(right))
 
     return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(both, schema)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from paysight.llm.components import components
 from paysight.llm.recurring import VALUES, chunked, pack, recurring, with_recurring
-from paysight.llm.words import inside, mix64, split_words, window_hashes
+from paysight.llm.words import give_back_memory, inside, mix64, split_words, window_hashes
 from paysight.session import materialize, staged
 
 #: Most sets that one task joins with another block of as many.
@@ -141,6 +141,7 @@ def similar_documents(
     rows, _, ranges = chunked(docs, id_col, text_col)
 
     def count(table: pa.Table) -> pa.Table:
+        give_back_memory()
         values, _ = shingle_sets(_body(table), words)
         return pack(table.column("chunk")[0].as_py(), ranges, *np.unique(values & COARSE, return_counts=True), coarse=True)
 

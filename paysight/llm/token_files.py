@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paysight.llm.words import sliced
+from paysight.llm.words import give_back_memory, sliced
 
 MAGIC = b"DAC1"
 #: Bytes of bitmap that one entry of the directory covers.
@@ -193,6 +193,7 @@ def write_token_files(
     key = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         part, seq, before = TaskContext.get().partitionId(), 0, 0
         words = word_ids(tokenizer.value)
         for batch in (part for whole in batches for part in sliced(whole, "body")):
@@ -208,6 +209,7 @@ def write_token_files(
                 row = [part, seq, before, int(starts[-1]), pa.ListArray.from_arrays([0, len(own)], own), starts, codes]
                 yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array([x]) for x in row], NAMES)
                 first, seq, before = last, seq + 1, before + int(starts[-1])
+        give_back_memory()
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "body")

@@ -7,6 +7,7 @@ work on the words themselves is done once per distinct word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -66,6 +67,14 @@ def sliced(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iterator[
         first = last
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; a worker would otherwise keep the most it ever held for all its later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # other C libraries than glibc have none
+    if trim:
+        trim(0)
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly; different values stay different."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
