@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysight.boards import BoardTable, to_feed
 from paysight.config import DEFAULT_RULES
 from paysight.functions import render
 from paysight.functions import timecols as tc
 from paysight.operators.merge import MergedTable, key_range, read_keyed_table
-from paysight.plans import counts, documents, exports, fees, history, reports, routing
+from paysight.plans import corrections, counts, documents, exports, fees, history, reports, routing
 from paysight.session import materialize, run_dir, staged
 from paysight.sources import cdc
 from paysight.sources import fee_lines as fl
@@ -266,6 +267,36 @@ def dealer_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dealer_daily_visitors(_decoded(spark, tables_dir), read_table(spark, tables_dir, "dealers"))
 
 
+def dealer_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.dealer_hourly_load(_decoded(spark, tables_dir))
+
+
+# --- repairs and corrections -------------------------------------------------------------
+
+
+def _recovered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages read again from the source after capture gaps."""
+    return cdc.decode_messages(spread(read_table(spark, tables_dir, "cdc_repairs")))
+
+
+def repaired_boards(spark: SparkSession, tables_dir: str, path: str, feed_path: str) -> tuple[BoardTable, DataFrame]:
+    """Boards of all captured messages, then repaired with the recovered ones; the table and the boards that changed."""
+    table = BoardTable(spark, path)
+    table.add(_valid(spark, tables_dir))
+    return table, table.add(cdc.valid_payments(_recovered(spark, tables_dir)), publish=to_feed(feed_path))
+
+
+def board_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily boards that change when messages recovered after capture gaps are added."""
+    base = run_dir(spark, "board_backfill")
+    return repaired_boards(spark, tables_dir, f"{base}/boards", f"{base}/feed")[1]
+
+
+def correction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's board is off once later corrections and deletions are applied."""
+    return corrections.correction_impact(_messages(spark, tables_dir))
+
+
 # --- arrival-order histories, snapshots and sessions --------------------------------
 
 
@@ -404,6 +435,12 @@ def export_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.export_reconciliation(_decoded(spark, tables_dir), _books(spark, tables_dir))
 
 
+def export_late_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported payments captured only after their export night."""
+    captured = _decoded(spark, tables_dir).unionByName(_recovered(spark, tables_dir))
+    return reports.export_late_capture(captured, _books(spark, tables_dir))
+
+
 PAYMENTS_SCHEMA = """jour_no bigint, acc_num bigint, fee_num int, dealer_num int, rec_flag int, deal_time bigint,
     event_ts timestamp, local_date date, export_date date"""
 

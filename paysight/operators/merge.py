@@ -15,13 +15,16 @@ them keep a batch of recent changes inside a few recent partitions.
 A merge writes its partitions to a new folder and then adds one small file to ``commits``
 that names the folder of every partition.  That file appears at once, so a merge that is
 cut off changes nothing, and whoever reads meanwhile sees the version before.
+
+A table may combine a key's rows by another rule than the last writer, such as the union
+of two sets; applying a batch twice must then change nothing either.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,11 +66,14 @@ class MergedTable:
     """The table at ``path``, keyed by ``key``; one writer at a time.
 
     ``partition_by`` is a column computed from the key columns only; by default
-    a hash bucket of the key.
+    a hash bucket of the key.  ``combine`` makes one row per key out of several.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by=None) -> None:
-        self.spark, self.path, self.key = spark, path.rstrip("/"), list(key)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by=None,
+        combine: Callable[[DataFrame, Sequence[str]], DataFrame] = latest_per_key,
+    ) -> None:
+        self.spark, self.path, self.key, self.combine = spark, path.rstrip("/"), list(key), combine
         self.partition_by = partition_by if partition_by is not None or not key else bucket_of(self.key)
         self._own: set[str] = set()
         self._replaced: list[list[str]] = []
@@ -100,25 +106,28 @@ class MergedTable:
         if not files.rename(unfinished, self._hadoop(f"{self.path}/commits/{version}.json")[1]):
             raise RuntimeError(f"version {version} of {self.path} exists already: the table has another writer")
 
-    def read(self, schema: T.StructType | str) -> DataFrame:
-        """The latest version's rows; none before the first merge."""
-        return self._read(self._latest()[1], schema)
+    def read(self, schema: T.StructType | str, parts: dict[str, str] | None = None) -> DataFrame:
+        """The latest version's rows, or those of ``parts`` that a merge returned; none before the first merge."""
+        return self._read(self._latest()[1] if parts is None else parts, schema)
 
     def _read(self, parts: dict[str, str], schema: T.StructType | str) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}/{part}" for part, folder in parts.items()])
 
-    def merge(self, updates: DataFrame) -> None:
-        """Merge ``updates``, which carry ``__order``; the last writer of a key wins."""
+    def merge(self, updates: DataFrame) -> dict[str, str]:
+        """Merge ``updates`` and return the partitions written.
+
+        They carry ``__order``, and the last writer of a key wins, unless the table combines rows otherwise.
+        """
         version, parts = self._latest()
-        rows, held = latest_per_key(updates, self.key), {}
+        rows, held = self.combine(updates, self.key), {}
         if parts:
             rows = rows.persist()
             touched = rows.select(self.partition_by.cast("string").alias("p")).distinct().collect()
             names = {f"__part={'__HIVE_DEFAULT_PARTITION__' if r.p is None else r.p}" for r in touched}
             held = {part: folder for part, folder in parts.items() if part in names}
-        merged = latest_per_key(self._read(held, rows.schema).unionByName(rows), self.key) if held else rows
+        merged = self.combine(self._read(held, rows.schema).unionByName(rows), self.key) if held else rows
         folder = f"data/{uuid.uuid4().hex}"
         # Gathers a partition's rows into few files, and splits a large partition over several tasks.
         merged.withColumn("__part", self.partition_by).hint("rebalance", "__part").write.partitionBy("__part").parquet(
@@ -131,6 +140,7 @@ class MergedTable:
             self._commit(version + 1, parts | new)
             self._own.add(folder)
             self._drop_replaced(held)
+        return new
 
     def _drop_replaced(self, held: dict[str, str]) -> None:
         """Delete partitions that merges of this object wrote and that newer versions have replaced."""

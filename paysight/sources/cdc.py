@@ -435,6 +435,9 @@ routed AS (
 )
 """
 
+# Captured messages and those recovered later, to put in place of ``cdc_messages``.
+ALL_MESSAGES_SQL = "(SELECT * FROM cdc_messages UNION ALL SELECT * FROM cdc_repairs)"
+
 # Decoded messages with their payment fields.
 CDC_DECODE_SQL = DECODED_SQL_CTES + """
 SELECT "partition", "offset", arrival_ts, op, jour_no, acc_num, fee_num, dealer_num, rec_flag, deal_time,

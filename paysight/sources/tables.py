@@ -51,6 +51,7 @@ DEALERS_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "cdc_messages": MESSAGE_SCHEMA,
+    "cdc_repairs": MESSAGE_SCHEMA,
     "fee_lines": FEE_LINE_SCHEMA,
     "payment_books": PAYMENT_BOOKS_SCHEMA,
     "dealers": DEALERS_SCHEMA,

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysight.boards import BoardTable, to_feed
 from paysight.config import DAY_MS, DEFAULT_RULES, HOUR_MS, MINUTE_MS, BoardRules
 from paysight.functions import render
 from paysight.functions import timecols as tc
@@ -153,9 +154,13 @@ def raw_landing_job(spark: SparkSession, source: str | DataFrame, landing_path:
 
 def fee_ingest_job(
     spark: SparkSession, source: str | DataFrame, events_path: str, quarantine_path: str, checkpoint: str, max_files: int | None = None,
-    trigger: dict | None = None,
+    trigger: dict | None = None, windowed: bool = False,
 ) -> None:
-    """Land parsed fee events and unparsable lines, each line_no once, in one of the two."""
+    """Land parsed fee events and unparsable lines, each line_no once, in one of the two.
+
+    ``windowed`` is for a job that keeps window totals as well: a line whose time no window
+    can hold enters no total, so it is set aside like an unparsable one.
+    """
     ledger, one_source = _ledger(checkpoint), F.lit(0)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -164,6 +169,9 @@ def fee_ingest_job(
             tables = [landed_before(spark, path, "line_no bigint", name) for path in (events_path, quarantine_path)]
             held = tables[0].unionByName(tables[1])
         parsed = ledger.unseen(fl.parse_lines(batch).dropDuplicates(["line_no"]), batch_id, one_source, "line_no", held)
+        if windowed:
+            beyond = F.when(F.col("event_ts").isNull(), F.lit("time_beyond_windows"))
+            parsed = parsed.withColumn("reason", F.coalesce("reason", beyond))
         parsed = parsed.withColumn("__chunk", F.floor(F.col("line_no") / FEE_CHUNK)).persist()
         land(parsed.where(F.col("reason").isNull()).select(*fl.FEE_EVENT_COLUMNS, "__chunk"), events_path, "__chunk", name)
         bad = parsed.where(F.col("reason").isNotNull()).select("line_no", "value", "reason", "__chunk")
@@ -316,6 +324,21 @@ def segment_counts_job(
     run_stream(live.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, trigger)
 
 
+def served_boards_job(
+    spark: SparkSession, source: str | DataFrame, boards: BoardTable, checkpoint: str,
+    publish: Callable[[DataFrame], None] | None = None, max_files: int | None = None, trigger: dict | None = None,
+    rules: BoardRules = DEFAULT_RULES,
+) -> None:
+    """Add the accounts of each batch's payments to ``boards``, a table that repairs write to as well."""
+
+    def write_batch(updates: DataFrame, batch_id: int) -> None:
+        date = tc.wall_date(tc.epoch_ms("w.start") + F.lit(rules.offset_ms)).alias("local_date")
+        boards.add_accounts(updates.select(date, "segment", "bucket", "bits"), publish)
+
+    live = _segment_windows(_live_valid(message_stream(spark, source, max_files), rules), rules)
+    run_stream(live.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, trigger)
+
+
 # --- late audit and minute snapshots, with the watermark kept in a table ---------------------------
 
 
@@ -576,7 +599,7 @@ def stream_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute fee totals per id kept by the fee stream, with unparsable lines quarantined."""
     base = run_dir(spark, "stream_window_sum")
     source = table_stream_path(tables_dir, "fee_lines")
-    fee_ingest_job(spark, source, f"{base}/events", f"{base}/quarantine", f"{base}/_checkpoint_ingest")
+    fee_ingest_job(spark, source, f"{base}/events", f"{base}/quarantine", f"{base}/_checkpoint_ingest", windowed=True)
     window_sum_job(spark, source, f"{base}/totals", f"{base}/_checkpoint")
     return read_merged(spark, f"{base}/totals", FEE_WINDOW_SCHEMA)
 
@@ -584,7 +607,9 @@ def stream_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fee windows emitted once each, after the watermark closed them."""
     base = run_dir(spark, "stream_closed_windows")
-    closed_windows_job(spark, table_stream_path(tables_dir, "fee_lines"), f"{base}/closed", f"{base}/_checkpoint")
+    source = table_stream_path(tables_dir, "fee_lines")
+    fee_ingest_job(spark, source, f"{base}/events", f"{base}/quarantine", f"{base}/_checkpoint_ingest", windowed=True)
+    closed_windows_job(spark, source, f"{base}/closed", f"{base}/_checkpoint")
     return read_keyed_table(spark, f"{base}/closed", FEE_WINDOW_SCHEMA)
 
 
@@ -609,6 +634,21 @@ def stream_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{base}/board").select(*BOARD_COLUMNS, "board")
 
 
+def merged_board_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live job's boards and the repaired days in one table, as the dashboard reads it.
+
+    The live job drops late payments; a repaired day counts them, too.
+    """
+    from paysight.jobs import BOARD_COLUMNS, repaired_boards
+
+    base = run_dir(spark, "merged_board_table")
+    served, publish = BoardTable(spark, f"{base}/served"), to_feed(f"{base}/feed")
+    served_boards_job(spark, table_stream_path(tables_dir, "cdc_messages"), served, f"{base}/_checkpoint", publish)
+    repaired, changed = repaired_boards(spark, tables_dir, f"{base}/repaired", f"{base}/repaired-feed")
+    served.add_accounts(repaired.accounts_of(changed), publish)
+    return served.read().select(*BOARD_COLUMNS, render.board_json().alias("board"))
+
+
 def stream_late_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment payments the live job dropped as late, with the watermark it applied."""
     base = run_dir(spark, "stream_late_audit")

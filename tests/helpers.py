@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("cdc_messages", "payment_books", "fee_lines", "dealers", "documents")
+TABLES = ("cdc_messages", "cdc_repairs", "payment_books", "fee_lines", "dealers", "documents")
 
 
 def plain(v):

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from paysight import jobs
-from paysight.plans import counts, documents, fees, history
+from paysight import boards, jobs
+from paysight.plans import counts, documents, fees, history, reports
 from paysight.sources import cdc
 from tests.helpers import assert_same
 
@@ -40,6 +40,9 @@ CASES = {
     "keyed_window_sum": (jobs.keyed_window_sum, fees.KEYED_WINDOW_SUM_SQL),
     "running_keyed_sum": (jobs.running_keyed_sum, fees.RUNNING_KEYED_SUM_SQL),
     "running_window_sum": (jobs.running_window_sum, fees.RUNNING_WINDOW_SUM_SQL),
+    "board_backfill": (jobs.board_backfill, boards.BOARD_BACKFILL_SQL),
+    "dealer_hourly_load": (jobs.dealer_hourly_load, reports.DEALER_HOURLY_LOAD_SQL),
+    "export_late_capture": (jobs.export_late_capture, reports.EXPORT_LATE_CAPTURE_SQL),
     "token_count": (jobs.token_count, documents.TOKEN_COUNT_SQL),
 }
 
