@@ -82,28 +82,47 @@ def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return values[order], counts[order]
 
 
+def total_counts(values: list[np.ndarray], counts: list[np.ndarray], at_once: int = 1 << 19) -> list[np.ndarray]:
+    """For every value of every array, its count over all arrays, up to 255.
+
+    The arrays are sorted, so they are cut at the same values and added up in parts of
+    about ``at_once`` values, which bounds the memory that sorting takes.
+    """
+    parts = sum(map(len, values)) // at_once + 1
+    low, high = min(int(v[0]) for v in values), max(int(v[-1]) for v in values)
+    edges = np.array([low + (high - low) * i // parts for i in range(1, parts)], np.uint64)
+    cuts = [np.concatenate([[0], np.searchsorted(v, edges), [len(v)]]).astype(np.int64) for v in values]
+    totals = [np.empty(len(v), np.uint8) for v in values]
+    for part in range(parts):
+        spans = [slice(c[part], c[part + 1]) for c in cuts]
+        own = np.concatenate([v[span] for v, span in zip(values, spans)])
+        if not len(own):
+            continue
+        order = np.argsort(own, kind="stable")
+        first = np.flatnonzero(np.concatenate([[True], np.diff(own[order]) > 0]))
+        each = np.concatenate([c[span] for c, span in zip(counts, spans)])[order].astype(np.int64)
+        total = np.minimum(np.add.reduceat(each, first), 255)
+        found = np.empty(len(own), np.uint8)
+        found[order] = np.repeat(total, np.diff(np.append(first, len(own))))
+        ends = np.cumsum([span.stop - span.start for span in spans])
+        for out, span, end in zip(totals, spans, ends):
+            out[span] = found[end - (span.stop - span.start) : end]
+    return totals
+
+
 def recurring(packed: DataFrame) -> DataFrame:
     """For every chunk, those of its values that occur at least twice in all, with their count up to 255."""
 
     def meet(table: pa.Table) -> pa.Table:
         give_back_memory()
-        each = table.column("counts").to_pylist()
-        sizes = list(map(len, each))
-        found = table.column("found").to_pylist()
-        coarse = len(found[0]) < 8 * sizes[0]
-        values = np.concatenate([_values(f, n) for f, n in zip(found, sizes)])
-        counts = np.frombuffer(b"".join(each), np.uint8)
-        order = np.argsort(values, kind="stable")
-        first = np.flatnonzero(np.concatenate([[True], np.diff(values[order]) > 0]))
-        total = np.minimum(np.add.reduceat(counts[order].astype(np.int64), first), 255)
-        all_counts = np.empty(len(values), np.uint8)
-        all_counts[order] = np.repeat(total, np.diff(np.concatenate([first, [len(values)]])))
-        answers, at = [], 0
-        for size in sizes:
-            own = all_counts[at : at + size]
-            keep = own > 1
-            answers.append((_planes(values[at : at + size][keep], coarse), own[keep].tobytes()))
-            at += size
+        counts = [np.frombuffer(c, np.uint8) for c in table.column("counts").to_pylist()]
+        packed_values = table.column("found").to_pylist()
+        coarse = len(packed_values[0]) < 8 * len(counts[0])
+        values = [_values(f, len(c)) for f, c in zip(packed_values, counts)]
+        answers = []
+        for own, total in zip(values, total_counts(values, counts)):
+            keep = total > 1
+            answers.append((_planes(own[keep], coarse), total[keep].tobytes()))
         return pa.table(
             {
                 "range": table.column("range"),
