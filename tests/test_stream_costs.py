@@ -47,3 +47,9 @@ def test_segment_counts_decode_each_message_once(spark, landed, tmp_path):
     counts = streams.read_segment_counts(spark, str(tmp_path / "counts")).collect()
     assert [(r.segment, r.n) for r in counts] == [("lunch", MESSAGES - 1)]
     assert decoded.value == MESSAGES
+
+
+def test_ingestion_moves_the_text_of_quarantined_messages_only(spark, landed):
+    rows = streams._sorted_out(spark.read.schema(MESSAGE_SCHEMA).parquet(landed)).collect()
+    assert len(rows) == MESSAGES
+    assert [r.offset for r in rows if r.value is not None] == [r.offset for r in rows if r.reason] == [MESSAGES - 1]
