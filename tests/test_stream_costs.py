@@ -9,7 +9,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from paysight.operators.batches import BatchLog
 from paysight.sources.tables import MESSAGE_SCHEMA
 from paysight.streaming import jobs as streams
 
@@ -53,3 +52,11 @@ def test_ingestion_moves_the_text_of_quarantined_messages_only(spark, landed):
     rows = streams._sorted_out(spark.read.schema(MESSAGE_SCHEMA).parquet(landed)).collect()
     assert len(rows) == MESSAGES
     assert [r.offset for r in rows if r.value is not None] == [r.offset for r in rows if r.reason] == [MESSAGES - 1]
+
+
+def test_landing_deals_one_block_of_positions_over_several_tasks(spark, landed, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "MESSAGES_PER_TASK", 20, raising=False)
+    streams.raw_landing_job(spark, landed, str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
+    files = list(Path(tmp_path, "landing").rglob("part-*.parquet"))
+    assert len(files) > 1
+    assert spark.read.parquet(str(tmp_path / "landing")).select("offset").distinct().count() == MESSAGES
