@@ -43,12 +43,11 @@ def on_time(valid: DataFrame, latest: int | None, rules: BoardRules) -> DataFram
     return rows.where(F.col("segment").isNotNull() & ~F.coalesce(closed, F.lit(False))).drop("__before")
 
 
-def boards(taken: DataFrame, accounts: DataFrame, standing: dict[str, int], rules: BoardRules) -> DataFrame:
-    """``taken`` with the four numbers after each payment, going on from ``standing`` and the ``accounts`` seen before."""
+def visitors_so_far(taken: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``taken`` with its segment's distinct accounts up to each payment, those in ``accounts`` seen before."""
     before = accounts.groupBy("local_date", "segment").agg(F.count("*").alias("__held"))
     counted = history.running_distinct_rows(taken, seen=accounts).join(F.broadcast(before), ["local_date", "segment"], "left")
-    counted = counted.withColumn("n_so_far", F.col("n_so_far") + F.coalesce("__held", F.lit(0))).drop("__held")
-    return history.reset_boards(counted, standing=standing)
+    return counted.withColumn("n_so_far", F.col("n_so_far") + F.coalesce("__held", F.lit(0))).drop("__held")
 
 
 def board_feed_job(
@@ -88,7 +87,9 @@ def board_feed_job(
         last = last.asDict() if last else {"latest": None} | {key: 0 for _, key in BOARD_KEYS}
         taken = on_time(valid, last["latest"], rules).persist()
         seen = accounts.held(spark, batch_id).join(taken.select("local_date").distinct(), "local_date", "left_semi")
-        feed = boards(taken, seen, last, rules).persist()
+        # The boards read the counts several times.
+        counted = visitors_so_far(taken, seen).persist()
+        feed = history.reset_boards(counted, standing=last).persist()
 
         ordered = feed.withColumn("board", render.board_json()).select("partition", "offset", "arrival_ts", "board")
         ordered = ordered.orderBy("arrival_ts", "partition", "offset")
@@ -108,7 +109,7 @@ def board_feed_job(
         new = new.join(seen, ["local_date", "segment", "acc_num"], "left_anti")
         accounts.add(new, batch_id, lambda held: held.where(F.coalesce(F.col("local_date") >= open_from, F.lit(True))))
         ledger.record(rows, batch_id, "partition", "offset")
-        for kept in (feed, taken, rows):
+        for kept in (feed, counted, taken, rows):
             kept.unpersist()
 
     source = streams.message_stream(spark, source, max_files)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from paysight.operators.batches import BatchLog
 from paysight.sources.tables import MESSAGE_SCHEMA
 from paysight.streaming import jobs as streams
 
@@ -60,3 +61,9 @@ def test_landing_deals_one_block_of_positions_over_several_tasks(spark, landed,
     files = list(Path(tmp_path, "landing").rglob("part-*.parquet"))
     assert len(files) > 1
     assert spark.read.parquet(str(tmp_path / "landing")).select("offset").distinct().count() == MESSAGES
+
+
+def test_first_batch_is_not_joined_with_earlier_ones(spark, tmp_path):
+    held = BatchLog(str(tmp_path), "id long").held(spark, 0)
+    plan = spark.range(5).join(held, "id", "left_anti")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
