@@ -176,7 +176,9 @@ class WordIds:
 @lru_cache(maxsize=1)
 def word_ids(tokenizer: str) -> WordIds:
     """One encoder for all tasks of a Python worker, so that words stay known from task to task."""
-    return WordIds(tokenizer)
+    encoder = WordIds(tokenizer)
+    give_back_memory()  # reading the tokenizer frees much of what it took
+    return encoder
 
 
 def write_token_files(
