@@ -42,13 +42,17 @@ def _with_keys(docs: DataFrame) -> DataFrame:
     return numbered.withColumn(ROW, F.col("__number") * FILE_ROWS + F.col("__place")).drop("__file", "__place", "__number")
 
 
-def _rows(keyed: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """The documents whose row is (``left_semi``) or is not (``left_anti``) among ``found``.
+def _rows(keyed: DataFrame, found: DataFrame, stay: bool) -> DataFrame:
+    """The documents whose row is among ``found``, or with ``stay`` false those whose row is not.
 
-    The keys found are written first: while they are few, Spark then sends them to the
-    documents instead of moving the texts.
+    The rows found are written first, as one bit each in words of 64 neighbouring rows.  They
+    stay small beside the texts, so that Spark sends them to the documents and moves no text.
     """
-    return keyed.join(staged(found.select(ROW), "row-keys"), ROW, how).drop(ROW)
+    place = F.col(ROW).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    marks = found.groupBy(F.shiftright(ROW, 6).alias("__word")).agg(F.bit_or(bit).alias("__bits"))
+    marked = keyed.join(staged(marks, "row-marks"), F.shiftright(ROW, 6) == F.col("__word"), "left")
+    return marked.where(F.coalesce(F.getbit("__bits", place), F.lit(0)) == int(stay)).drop(ROW, "__word", "__bits")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     if labels.where("quality is not null").isEmpty():
         return docs
     scores = quality_scores(keyed, labels, id_col=ROW)
-    return _rows(keyed, scores.where("predicted = 0"), "left_anti")
+    return _rows(keyed, scores.where("predicted = 0"), stay=False)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -72,14 +76,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     keyed = _with_keys(docs)
     groups = similar_documents(keyed, words=5, percent=80, id_col=ROW).join(keyed.select(ROW, "doc_id"), ROW)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
-    return _rows(keyed, groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}"), "left_semi")
+    return _rows(keyed, groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}"), stay=True)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items; null and empty texts hold none."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
     keyed = _with_keys(docs)
-    return _rows(keyed, contaminated_documents(keyed, benchmark, id_col=ROW), "left_anti")
+    return _rows(keyed, contaminated_documents(keyed, benchmark, id_col=ROW), stay=False)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,12 +17,13 @@ import re
 import string
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,6 +98,40 @@ class Codes:
         return out
 
 
+class KnownWords:
+    """Ids of the words met so far, in a few arrays: about a fifth of what a dict of strings takes.
+
+    Words are known by 128-bit hashes, which are kept in the order of their first half.
+    """
+
+    def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.others = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        self.first, self.size, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, "<u4")
+
+    def places(self, words: list[str], learn: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word's ids begin in ``ids`` and how many it has; ``learn`` gives those of words not yet known."""
+        if len(self.hashes) > KNOWN_WORDS:
+            self.forget()
+        hashes, others = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64).reshape(-1, 2).T
+        first, size, new = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), np.ones(len(words), bool)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            new = (self.hashes[at] != hashes) | (self.others[at] != others)
+            first[~new], size[~new] = self.first[at[~new]], self.size[at[~new]]
+        if new.any():
+            ids, size[new] = learn([words[i] for i in np.flatnonzero(new)])
+            first[new] = len(self.ids) + np.cumsum(size[new]) - size[new]
+            self.ids = np.concatenate([self.ids, ids])
+            order = np.flatnonzero(new)[np.argsort(hashes[new])]
+            into = np.searchsorted(self.hashes, hashes[order])
+            for name, values in (("hashes", hashes), ("others", others), ("first", first), ("size", size)):
+                setattr(self, name, np.insert(getattr(self, name), into, values[order]))
+        return first, size
+
+
 class WordIds:
     """Encodes texts with the tokenizers library, each distinct word once.
 
@@ -116,22 +151,23 @@ class WordIds:
         self.caseless = self.encode(letters) == self.encode([x.lower() for x in letters])
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.apart &= not any(re.search(r"\s", s) for s in self.special)
-        self.known: dict[str, bytes] = {}
+        self.known = KnownWords()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def learn(self, words: list[str]) -> None:
-        """Encode new words, many in one text, and take them apart by the places of their ids."""
+    def learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words in a row and how many each has: many are encoded in one text and taken apart by the places of their ids."""
+        ids, sizes = [], []
         for i in range(0, len(words), 1000):
             some = words[i : i + 1000]
             found = self.library.encode(" ".join(some), add_special_tokens=False)
             starts = np.cumsum([0, *(len(w) + 1 for w in some)])
             places = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
-            cuts = 4 * np.searchsorted(places, starts)
-            ids = np.array(found.ids, "<u4").tobytes()
-            self.known.update((w, ids[a:b]) for w, a, b in zip(some, cuts.tolist(), cuts[1:].tolist()))
+            ids.append(np.array(found.ids, "<u4"))
+            sizes.append(np.diff(np.searchsorted(places, starts)))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text begins in it (with the end of the last)."""
@@ -141,19 +177,14 @@ class WordIds:
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self.caseless else texts)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        self.learn([w for w in words if w not in self.known])
-        each = [self.known[w] for w in words]
-        own = np.fromiter(map(len, each), np.int64, len(each)) // 4
-        begin = np.cumsum(own) - own
+        begin, own = self.known.places(words, self.learn)
         index = coded.indices.to_numpy(zero_copy_only=False)
         ends = np.cumsum(own[index])
         total = int(ends[-1]) if len(ends) else 0
         where = np.repeat(begin[index] - (ends - own[index]), own[index]) + np.arange(total)
         places = split.offsets.to_numpy() - split.offsets[0].as_py()
         bounds = np.concatenate([[0], ends])[places]
-        ids = np.frombuffer(b"".join(each), "<u4")[where]
+        ids = self.known.ids[where]
         return self._with_special(texts, ids, bounds, index, places, coded.dictionary)
 
     def _with_special(

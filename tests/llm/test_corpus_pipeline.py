@@ -46,3 +46,17 @@ def test_all_documents_stay_without_labels(spark, tmp_path):
     spark.createDataFrame([(99, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     rows = [(1, words(50, 8)), (2, words(50, 9))]
     assert kept(corpus_pipeline.good_documents, spark, rows, tmp_path) == Counter(rows)
+
+
+def test_keeping_rows_moves_no_texts(spark, tmp_path):
+    texts = [(i, f"made up {i}") for i in range(6000)]
+    spark.createDataFrame(texts, DOCUMENT).coalesce(1).write.parquet(str(tmp_path / "documents"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")  # less than the keys of these rows take
+    try:
+        found = corpus_pipeline.one_of_each_group(spark, spark.read.parquet(str(tmp_path / "documents")), "")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(map(tuple, found.collect())) == texts
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
